@@ -23,12 +23,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a directory of Parquet files of one table kind as a stream."""
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one table as a stream of the Parquet files that arrive in it.
+
+    A table stored as a folder (``<root>/<name>.parquet/part-*``) is streamed
+    as that folder; a table stored as a single file is streamed from its
+    parent folder, restricted to that file name.
+    """
     reader = spark.readStream.schema(schemas.TABLES[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    path = table_path(root, name)
+    if _is_dir(spark, path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(root.rstrip("/"))
 
 
 @dataclass(frozen=True)

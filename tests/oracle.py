@@ -15,15 +15,11 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "footfall" / "plans" / "sql"
+from footfall.plans.reference_sql import SQL_DIR, reference_sql
 TABLES = ["probes", "frames", "messages", "devices", "persons", "person_types", "locations", "displays",
           "responses", "assets", "bindings"]
 
 
-def oracle_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
-
-
 def duck(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
