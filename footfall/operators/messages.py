@@ -81,7 +81,7 @@ def slotted_counts(ingested: DataFrame) -> DataFrame:
     with_total = dec.select("msg_id", "site", "ts", "pairs", total.alias("total")).where(F.col("total") > 0)
     pairs = F.transform("pairs", lambda p: F.struct(
         p["position"].alias("position"), p["type_name"].alias("type_name"), p["n"].alias("n"),
-        (p["n"].cast("double") / F.col("total").cast("double")).alias("share")))
+        F.try_divide(p["n"].cast("double"), F.col("total").cast("double")).alias("share")))
     pairs = F.transform(pairs, lambda p: p.withField("slots", slots_from_share(p["share"])))
     return with_total.select("msg_id", "site", "ts", "total", pairs.alias("pairs"))
 

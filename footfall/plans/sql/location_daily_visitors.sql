@@ -11,7 +11,7 @@ WITH ingest AS (
       ELSE 'other' END AS kind
   FROM ingest
 ), owners AS (
-  SELECT d.mac, arg_min(p.owner_id, p.person_id) AS owner_id, min(p.person_id) AS person_id
+  SELECT d.mac, arg_min_null(p.owner_id, p.person_id) AS owner_id, min(p.person_id) AS person_id
   FROM devices d JOIN persons p ON d.person_id = p.person_id GROUP BY d.mac
 ), places AS (
   SELECT serial, min(location_id) AS location_id FROM locations GROUP BY serial
