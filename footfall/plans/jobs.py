@@ -197,6 +197,11 @@ def content_requests(spark: SparkSession, root: str) -> DataFrame:
     return playlist.content_requests(_slotted(spark, root), read_table(spark, root, "displays"))
 
 
+def content_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Each display's content request with the content service's recorded reply."""
+    return playlist.select_content(content_requests(spark, root), read_table(spark, root, "responses"))
+
+
 def display_slot_log(spark: SparkSession, root: str) -> DataFrame:
     return playlist.display_slot_log(_slotted(spark, root), read_table(spark, root, "displays"))
 

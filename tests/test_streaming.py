@@ -85,3 +85,19 @@ def test_message_streams_equal_batch(spark, data_dir, scratch):
     assert ok, msg
     rejects = streams.quarantine_view(spark, f"{scratch}/h")
     assert rejects.count() == jobs.sighting_rejects(spark, src).count()
+
+
+def test_heartbeat_stream_fills_silent_minutes(spark, data_dir, scratch):
+    src = str(data_dir / "sf0.001")
+    table_root = f"{scratch}/tables"
+    df = spark.read.schema(schemas.PROBES).parquet(f"{src}/probes.parquet")
+    ordered = df.withColumn("_k", F.ntile(3).over(Window.orderBy("seq")))
+    for k in (1, 2, 3):
+        ordered.where(F.col("_k") == k).drop("_k").coalesce(1).write.mode("append").parquet(
+            f"{table_root}/probes.parquet")
+    for q in streams.start_heartbeats(spark, table_root, f"{scratch}/out", f"{scratch}/ckpt", max_files=1):
+        q.awaitTermination()
+    got = streams.heartbeat_view(spark, f"{scratch}/out")
+    ok, msg = oracle.compare(got, src, oracle.reference_sql("snapshot_heartbeats"))
+    assert ok, msg
+    assert got.where(F.col("body") == "").count() > 0
