@@ -43,7 +43,7 @@ def late_probe_audit(probes: DataFrame, late_s: int = 60, block: int = 1 << 20)
     """
     rows = (probes.select("site", "serial", "seq", "ts").dropDuplicates(["seq"])
             .withColumn("clocked_ts", F.when(has_clock("ts"), F.col("ts")))
-            .withColumn("block", F.floor(F.col("seq") / F.lit(block))))
+            .withColumn("block", F.expr(f"seq div {int(block)}")))
     in_block = Window.partitionBy("site", "serial", "block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("prev_in_block", F.max("clocked_ts").over(in_block))
     blocks = rows.groupBy("site", "serial", "block").agg(F.max("clocked_ts").alias("block_max"))

@@ -93,3 +93,24 @@ def alternate_unknown_labels(counts: DataFrame) -> DataFrame:
         .groupBy("site", "window_start", F.col("t").alias("type_name"))
         .agg(F.sum("k").cast("bigint").alias("n"))
     )
+
+
+def hourly_type_mix(slots: DataFrame) -> DataFrame:
+    """Per site, UTC hour of day and type: mean share and mean slots over the windows with an audience.
+
+    Input: rows of ``site_audience_slots``.  A window where a type has no
+    present device counts as share 0 and 0 slots for that type, so the means
+    are over all of the site's windows in that hour.
+    """
+    hours = slots.select("site", "window_start", "type_name", "n", "total", "slots",
+                         F.hour("window_start").cast("int").alias("hour"))
+    windows = (hours.select("site", "hour", "window_start").distinct()
+               .groupBy("site", "hour").agg(F.count("*").alias("windows")))
+    sums = hours.groupBy("site", "hour", "type_name").agg(
+        F.sum(F.col("n") / F.col("total")).alias("share_sum"), F.sum("slots").alias("slot_sum"),
+        F.sum("n").alias("sightings"))
+    return (sums.join(windows, ["site", "hour"])
+            .select("site", "hour", "type_name", F.col("windows").cast("bigint"),
+                    F.col("sightings").cast("bigint"),
+                    (F.col("share_sum") / F.col("windows")).alias("mean_share"),
+                    (F.col("slot_sum") / F.col("windows")).alias("mean_slots")))

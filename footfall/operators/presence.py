@@ -60,12 +60,34 @@ def clocked(probes: DataFrame) -> DataFrame:
     return probes.where(has_clock("ts"))
 
 
+def seen_per_window(probes: DataFrame, period_s: int = config.PERIOD_S, with_probes: bool = False) -> DataFrame:
+    """(site, serial, window_start, mac, last_seen[, probes]): the one aggregation over raw probes.
+
+    Every tick-based job derives its sensor windows, anchors and present sets
+    from this, so the probe table is scanned and shuffled once.
+    """
+    aggs = [F.max("ts").alias("last_seen")]
+    if with_probes:
+        aggs.append(F.count_distinct("seq").alias("probes"))
+    return probes.groupBy("site", "serial", window_start("ts", period_s).alias("window_start"), "mac").agg(*aggs)
+
+
+def windows_of(seen: DataFrame) -> DataFrame:
+    """Per (site, serial, window_start) with probes: the latest probe (and distinct probes if counted)."""
+    aggs = [F.max("last_seen").alias("anchor")]
+    if "probes" in seen.columns:
+        # A seq belongs to one address, so per-address distinct counts add up.
+        aggs.append(F.sum("probes").cast("bigint").alias("probes_in_window"))
+    return seen.groupBy("site", "serial", "window_start").agg(*aggs)
+
+
+def present_of(seen: DataFrame, period_s: int, expiry_s: int) -> DataFrame:
+    return seen.where(F.col("last_seen") > plus_seconds("window_start", period_s - expiry_s))
+
+
 def sensor_windows(probes: DataFrame, period_s: int = config.PERIOD_S) -> DataFrame:
     """Per (site, serial, window_start) with probes: latest probe time and distinct probes."""
-    return (
-        probes.groupBy("site", "serial", window_start("ts", period_s).alias("window_start"))
-        .agg(F.max("ts").alias("anchor"), F.count_distinct("seq").alias("probes_in_window"))
-    )
+    return windows_of(seen_per_window(probes, period_s, with_probes=True))
 
 
 def tick_grid(windows: DataFrame, period_s: int = config.PERIOD_S) -> DataFrame:
@@ -89,18 +111,16 @@ def tick_grid(windows: DataFrame, period_s: int = config.PERIOD_S) -> DataFrame:
     )
 
 
-def _last_probe_sets(probes: DataFrame, windows: DataFrame, period_s: int, expiry_s: int) -> DataFrame:
+def _last_probe_sets(seen: DataFrame, windows: DataFrame, period_s: int, expiry_s: int) -> DataFrame:
     """Present set at the tick ending each non-empty window, under the last-probe rule.
 
     The anchor is the window's latest probe.  Devices whose latest probe lies
     in ``(anchor - expiry, anchor]`` are present; since expiry <= period they
     were heard in this window or the one before it.
     """
-    seen = (probes.groupBy("site", "serial", window_start("ts", period_s).alias("ws"), "mac")
-            .agg(F.max("ts").alias("last_seen")))
     candidates = seen.select(
         "site", "serial", "mac", "last_seen",
-        F.explode(F.array(F.col("ws"), plus_seconds("ws", period_s))).alias("window_start"))
+        F.explode(F.array(F.col("window_start"), plus_seconds("window_start", period_s))).alias("window_start"))
     anchors = windows.select("site", "serial", "window_start", "anchor")
     return (
         candidates.join(anchors, ["site", "serial", "window_start"])
@@ -113,9 +133,9 @@ def present_devices_last_probe(probes: DataFrame, period_s: int = config.PERIOD_
                                expiry_s: int = config.EXPIRY_S) -> DataFrame:
     """(site, serial, tick, mac, anchor) for every tick, silent ticks included."""
     check_expiry(period_s, expiry_s)
-    good = clocked(probes)
-    windows = sensor_windows(good, period_s)
-    sets = _last_probe_sets(good, windows, period_s, expiry_s)
+    seen = seen_per_window(clocked(probes), period_s)
+    windows = windows_of(seen)
+    sets = _last_probe_sets(seen, windows, period_s, expiry_s)
     grid = tick_grid(windows, period_s)
     return (
         grid.join(sets.withColumnRenamed("window_start", "source_window"), ["site", "serial", "source_window"])
@@ -145,16 +165,16 @@ def snapshot_ticks_filled(probes: DataFrame, mode: str = "tick", period_s: int =
     if mode not in ("tick", "last_probe"):
         raise ValueError("mode must be 'tick' or 'last_probe'")
     check_expiry(period_s, expiry_s)
-    good = clocked(probes)
-    windows = sensor_windows(good, period_s)
+    seen = seen_per_window(clocked(probes), period_s)
+    windows = windows_of(seen)
     grid = tick_grid(windows, period_s)
     if mode == "tick":
-        present = (present_devices(good, period_s, expiry_s)
+        present = (present_of(seen, period_s, expiry_s)
                    .groupBy("site", "serial", "window_start")
                    .agg(F.sort_array(F.collect_set("mac")).alias("macs")))
         joined = grid.join(present, ["site", "serial", "window_start"], "left")
     else:
-        sets = (_last_probe_sets(good, windows, period_s, expiry_s)
+        sets = (_last_probe_sets(seen, windows, period_s, expiry_s)
                 .groupBy("site", "serial", F.col("window_start").alias("source_window"))
                 .agg(F.sort_array(F.collect_set("mac")).alias("macs")))
         joined = grid.join(sets, ["site", "serial", "source_window"], "left")
@@ -166,10 +186,9 @@ def site_occupancy(probes: DataFrame, period_s: int = config.PERIOD_S,
                    expiry_s: int = config.EXPIRY_S) -> DataFrame:
     """Per site and tick: distinct devices present at any of its sensors, and sensors reporting."""
     check_expiry(period_s, expiry_s)
-    good = clocked(probes)
-    windows = sensor_windows(good, period_s)
-    sensors = tick_grid(windows, period_s).groupBy("site", "tick").agg(F.count("*").alias("sensors"))
-    devices = (present_devices(good, period_s, expiry_s)
+    seen = seen_per_window(clocked(probes), period_s)
+    sensors = tick_grid(windows_of(seen), period_s).groupBy("site", "tick").agg(F.count("*").alias("sensors"))
+    devices = (present_of(seen, period_s, expiry_s)
                .groupBy("site", plus_seconds("window_start", period_s).alias("tick"))
                .agg(F.count_distinct("mac").alias("devices")))
     return (sensors.join(devices, ["site", "tick"], "left")
@@ -190,3 +209,15 @@ def hourly_occupancy_profile(occupancy: DataFrame, period_s: int = config.PERIOD
                 (F.col("device_minutes") / (F.lit(ticks_per_hour) * F.col("days"))).cast("double")
                 .alias("mean_devices"))
     )
+
+
+def sensor_occupancy(probes: DataFrame, period_s: int = config.PERIOD_S,
+                     expiry_s: int = config.EXPIRY_S) -> DataFrame:
+    """Per sensor and tick: devices present, with silent ticks as 0 (site, serial, tick, devices)."""
+    check_expiry(period_s, expiry_s)
+    seen = seen_per_window(clocked(probes), period_s)
+    grid = tick_grid(windows_of(seen), period_s)
+    counts = (present_of(seen, period_s, expiry_s)
+              .groupBy("site", "serial", "window_start").agg(F.count("*").alias("devices")))
+    return (grid.join(counts, ["site", "serial", "window_start"], "left")
+            .select("site", "serial", "tick", F.coalesce("devices", F.lit(0)).cast("bigint").alias("devices")))

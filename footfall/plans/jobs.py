@@ -56,6 +56,10 @@ def hourly_occupancy_profile(spark: SparkSession, root: str) -> DataFrame:
     return presence.hourly_occupancy_profile(site_occupancy(spark, root))
 
 
+def sensor_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    return presence.sensor_occupancy(read_table(spark, root, "probes"))
+
+
 def sensor_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Each sensor's per-minute presence snapshot as an audience and a history message."""
     probes = read_table(spark, root, "probes")
@@ -83,6 +87,10 @@ def site_audience_slots(spark: SparkSession, root: str, period_s: int = config.P
     return audience.site_audience_slots(read_table(spark, root, "probes"), _types(spark, root), period_s, expiry_s)
 
 
+def hourly_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    return audience.hourly_type_mix(site_audience_slots(spark, root))
+
+
 def daily_site_audience(spark: SparkSession, root: str) -> DataFrame:
     return audience.daily_site_audience(present_devices(spark, root), _types(spark, root))
 
