@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.frames import frame_fields
+from footfall.functions.frames import with_frame_fields
 from footfall.functions.timing import MICROS, has_clock, seconds_between_exact, window_start
 from footfall.operators.presence import clocked
 
@@ -124,9 +124,8 @@ def approx_site_reach(probes: DataFrame, lg_config_k: int = 14) -> DataFrame:
 
 def sensor_health(frames: DataFrame, probes: DataFrame, locations: DataFrame) -> DataFrame:
     """Daily per-sensor capture health from frames and probes, with registration."""
-    f = frame_fields("packet")
-    fr = (frames.select("seq", "site", "serial", F.to_date("ts").alias("day"),
-                        f["damaged"].alias("damaged"), f["is_probe_request"].alias("probe"))
+    fr = (with_frame_fields(frames).select("seq", "site", "serial", F.to_date("ts").alias("day"), "damaged",
+                                           F.col("is_probe_request").alias("probe"))
           .dropDuplicates(["seq"])
           .groupBy("site", "serial", "day")
           .agg(F.count("*").alias("frames"), F.count(F.when(F.col("probe"), 1)).alias("probe_frames"),

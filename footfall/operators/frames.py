@@ -10,25 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.frames import frame_fields
+from footfall.functions.frames import with_frame_fields
 
 
 def frame_decode(frames: DataFrame) -> DataFrame:
-    f = frame_fields("packet")
-    return (frames.select("seq", "serial", "site", "ts", f["frame_type"].alias("frame_type"),
-                          f["frame_subtype"].alias("frame_subtype"), f["damaged"].alias("damaged"))
+    return (with_frame_fields(frames)
+            .select("seq", "serial", "site", "ts", "frame_type", "frame_subtype", "damaged")
             .dropDuplicates(["seq"]))
 
 
 def frames_to_probes(frames: DataFrame) -> DataFrame:
-    f = frame_fields("packet")
-    return (frames.where(f["is_probe_request"])
-            .select("seq", "serial", "site", "ts", f["mac"].alias("mac"), f["ssid"].alias("ssid"))
+    return (with_frame_fields(frames).where(F.col("is_probe_request"))
+            .select("seq", "serial", "site", "ts", "mac", "ssid")
             .dropDuplicates(["seq"]))
 
 
 def frame_rejects(frames: DataFrame) -> DataFrame:
-    f = frame_fields("packet")
-    return (frames.where(f["damaged"])
-            .select("seq", "serial", "site", "ts", f["damage_reason"].alias("reason"))
+    return (with_frame_fields(frames).where(F.col("damaged"))
+            .select("seq", "serial", "site", "ts", F.col("damage_reason").alias("reason"))
             .dropDuplicates(["seq"]))
