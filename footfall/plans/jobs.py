@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import config
+from footfall.functions.timing import plus_seconds
 from footfall.operators import activity, audience, frames, history, messages, playlist, presence, registry, routing
 from footfall.sources.tables import read_registry, read_table
 
@@ -65,10 +66,10 @@ def sensor_snapshots(spark: SparkSession, root: str) -> DataFrame:
     probes = read_table(spark, root, "probes")
     p, e = config.PERIOD_S, config.EXPIRY_S
     seen = presence.device_last_seen(probes, p)
-    present = F.col("last_seen") > presence.plus_seconds("window_start", p - e)
+    present = F.col("last_seen") > plus_seconds("window_start", p - e)
     snaps = (seen.groupBy("site", "serial", "window_start")
              .agg(F.sort_array(F.collect_set(F.when(present, F.col("mac")))).alias("macs"))
-             .select("site", "serial", presence.plus_seconds("window_start", p).alias("ts"),
+             .select("site", "serial", plus_seconds("window_start", p).alias("ts"),
                      F.array_join("macs", ", ").alias("body")))
     return messages.fan_out_snapshots(snaps).select("site", "serial", "ts", "routing_key", "body")
 

@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import activity, frames, history, playlist
+from footfall.operators import activity, frames, history
 from footfall.plans import jobs
 from footfall.sources.tables import read_registry, read_table
 from footfall.streaming.workspace import checkpoint_root

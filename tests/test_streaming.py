@@ -101,3 +101,18 @@ def test_heartbeat_stream_fills_silent_minutes(spark, data_dir, scratch):
     ok, msg = oracle.compare(got, src, oracle.reference_sql("snapshot_heartbeats"))
     assert ok, msg
     assert got.where(F.col("body") == "").count() > 0
+
+
+def test_playlist_stream_equals_batch(spark, data_dir, scratch):
+    src = str(data_dir / "sf0.001")
+    table_root = f"{scratch}/tables"
+    _split_table(spark, src, table_root, "messages", 3)
+    for name in ("displays", "responses", "assets"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{table_root}/{name}.parquet")
+    for q in streams.start_display_playlists(spark, table_root, f"{scratch}/out", f"{scratch}/ckpt", max_files=1):
+        q.awaitTermination()
+    got = streams.playlist_view(spark, table_root, f"{scratch}/out")
+    ok, msg = oracle.compare(got, src, oracle.reference_sql("display_playlists"))
+    assert ok, msg
+    requests = spark.read.parquet(f"{scratch}/out/requests")
+    assert requests.count() == jobs.content_requests(spark, src).count()
