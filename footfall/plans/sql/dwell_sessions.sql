@@ -1,5 +1,5 @@
 WITH d AS (
-  SELECT DISTINCT seq, site, serial, mac, epoch_us(ts) AS t FROM probes WHERE ts >= TIMESTAMPTZ '2001-01-01 00:00:00+00'
+  SELECT DISTINCT seq, site, serial, mac, epoch_us(ts) AS t FROM probes WHERE epoch_us(ts) >= 978307200000000
 ), g AS (
   SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY site, mac ORDER BY t, seq) <= 300000000 THEN 0 ELSE 1 END AS new
   FROM d

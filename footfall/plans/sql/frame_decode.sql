@@ -15,6 +15,6 @@ WITH raw AS (
   SELECT *, (b1 IS NULL) OR (ft = 0 AND fs = 4 AND (after = 1 OR (after >= 2 AND after - 2 < elen))) AS damaged
   FROM typed
 )
-SELECT seq, serial, site, ts::TIMESTAMP AS ts, CASE WHEN NOT damaged THEN ft END::INTEGER AS frame_type,
+SELECT seq, serial, site, make_timestamp(epoch_us(ts)) AS ts, CASE WHEN NOT damaged THEN ft END::INTEGER AS frame_type,
        CASE WHEN NOT damaged THEN fs END::INTEGER AS frame_subtype, damaged
 FROM judged

@@ -1,5 +1,5 @@
 WITH good AS (
-  SELECT site, serial, epoch_us(ts) AS t, seq, mac FROM probes WHERE ts >= TIMESTAMPTZ '2001-01-01 00:00:00+00'
+  SELECT site, serial, epoch_us(ts) AS t, seq, mac FROM probes WHERE epoch_us(ts) >= 978307200000000
 ), spans AS (
   SELECT site, serial, min(t) // 60000000 AS lo, max(t) // 60000000 AS hi FROM good GROUP BY ALL
 ), ticks AS (

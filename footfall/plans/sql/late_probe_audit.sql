@@ -1,5 +1,5 @@
 WITH d AS (
-  SELECT DISTINCT site, serial, seq, CASE WHEN ts >= TIMESTAMPTZ '2001-01-01 00:00:00+00' THEN epoch_us(ts) END AS t
+  SELECT DISTINCT site, serial, seq, CASE WHEN epoch_us(ts) >= 978307200000000 THEN epoch_us(ts) END AS t
   FROM probes
 ), r AS (
   SELECT *, max(t) OVER (PARTITION BY site, serial ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev

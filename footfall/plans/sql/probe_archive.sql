@@ -1,2 +1,2 @@
-SELECT DISTINCT seq, serial, site, ts::TIMESTAMP AS ts, mac, ssid, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day
-FROM probes WHERE ts >= TIMESTAMPTZ '2001-01-01 00:00:00+00'
+SELECT DISTINCT seq, serial, site, make_timestamp(epoch_us(ts)) AS ts, mac, ssid, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day
+FROM probes WHERE epoch_us(ts) >= 978307200000000
