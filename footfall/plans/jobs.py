@@ -22,7 +22,8 @@ def _types(spark: SparkSession, root: str) -> DataFrame:
     return registry.device_types(reg.devices, reg.persons, reg.person_types)
 
 
-def _ingested(spark: SparkSession, root: str) -> DataFrame:
+def ingested_log(spark: SparkSession, root: str) -> DataFrame:
+    """The topic log, one row per message, classified and decoded."""
     return messages.ingest(read_table(spark, root, "messages"))
 
 
@@ -105,7 +106,7 @@ def returning_devices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_type_lookup(spark: SparkSession, root: str) -> DataFrame:
-    tokens = messages.snapshot_tokens(_ingested(spark, root))
+    tokens = messages.snapshot_tokens(ingested_log(spark, root))
     return audience.label_types(tokens, _types(spark, root)).select(
         "msg_id", "position", "site", "window_start", "mac", "type_name")
 
@@ -127,27 +128,27 @@ def count_encode(spark: SparkSession, root: str) -> DataFrame:
 # --- messages -------------------------------------------------------------
 
 def message_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return messages.ingest_view(_ingested(spark, root))
+    return messages.ingest_view(ingested_log(spark, root))
 
 
 def message_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return messages.message_quarantine(_ingested(spark, root))
+    return messages.message_quarantine(ingested_log(spark, root))
 
 
 def snapshot_tokens(spark: SparkSession, root: str, trim: bool = True, keep_empty: bool = False) -> DataFrame:
-    return messages.snapshot_tokens(_ingested(spark, root), trim=trim, keep_empty=keep_empty)
+    return messages.snapshot_tokens(ingested_log(spark, root), trim=trim, keep_empty=keep_empty)
 
 
 def history_parse(spark: SparkSession, root: str) -> DataFrame:
-    return messages.history_parse(_ingested(spark, root))
+    return messages.history_parse(ingested_log(spark, root))
 
 
 def count_decode(spark: SparkSession, root: str) -> DataFrame:
-    return messages.count_decode(_ingested(spark, root))
+    return messages.count_decode(ingested_log(spark, root))
 
 
 def count_message_slots(spark: SparkSession, root: str) -> DataFrame:
-    return messages.count_message_slots(_ingested(spark, root))
+    return messages.count_message_slots(ingested_log(spark, root))
 
 
 # --- registry -------------------------------------------------------------
@@ -167,7 +168,7 @@ def registry_quality(spark: SparkSession, root: str) -> DataFrame:
 # --- history --------------------------------------------------------------
 
 def _history_parts(spark: SparkSession, root: str, start=None, end=None):
-    ingested = _ingested(spark, root)
+    ingested = ingested_log(spark, root)
     if start is not None:
         ingested = ingested.where(F.col("ts") >= F.lit(start).cast("timestamp"))
     if end is not None:
@@ -199,7 +200,7 @@ def probe_visits(spark: SparkSession, root: str) -> DataFrame:
 # --- displays -------------------------------------------------------------
 
 def _slotted(spark: SparkSession, root: str) -> DataFrame:
-    return messages.slotted_counts(_ingested(spark, root))
+    return messages.slotted_counts(ingested_log(spark, root))
 
 
 def content_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -161,7 +161,7 @@ def backfill_history(spark: SparkSession, root: str, history_path: str, quaranti
             raise ValueError("backfill bounds must be whole seconds")
     visits = jobs.visit_history(spark, root, start, end)
     replace_period(spark, visits, history_path, "created", start, end)
-    ingested = jobs._ingested(spark, root)
+    ingested = jobs.ingested_log(spark, root)
     in_period = ingested.where((F.col("ts") >= F.lit(start).cast("timestamp"))
                                & (F.col("ts") < F.lit(end).cast("timestamp")))
     parsed = history.parse_history(in_period)

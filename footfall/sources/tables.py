@@ -63,3 +63,23 @@ def read_registry(spark: SparkSession, root: str) -> Registry:
         person_types=read_table(spark, root, "person_types"),
         locations=read_table(spark, root, "locations"),
     )
+
+
+def read_messages(spark: SparkSession, root: str, exchange: str | None = None, pattern: str | None = None,
+                  stream: bool = False) -> DataFrame:
+    """The topic log as a table or a stream, optionally one exchange and one binding pattern.
+
+    This is the log-based form of subscribing to a topic: the pattern uses
+    ``*`` for one word and ``#`` for zero or more, matched on the routing key
+    with ``/`` read as ``.``.
+    """
+    from pyspark.sql import functions as F
+
+    from footfall.functions.topics import matches
+
+    df = read_stream(spark, root, "messages") if stream else read_table(spark, root, "messages")
+    if exchange is not None:
+        df = df.where(F.col("exchange") == F.lit(exchange))
+    if pattern is not None:
+        df = df.where(matches(pattern))
+    return df

@@ -65,3 +65,12 @@ def test_prefix_flag(spark):
                        ("4", 4, "k", "EF00"), ("5", 5, "k", b"ef\xff")])
     got = {r.msg_id: r.flagged for r in routing.prefix_flag(log).collect()}
     assert got == {"1": True, "2": False, "3": False, "4": False, "5": True}
+
+
+def test_read_messages_by_exchange_and_pattern(spark, data_dir):
+    from footfall.sources.tables import read_messages
+    root = str(data_dir / "sf0.001")
+    hist = read_messages(spark, root, exchange="campusnet.data", pattern="campusnet.historico.#")
+    rows = hist.select("exchange", "routing_key").distinct().collect()
+    assert rows and all(r.exchange == "campusnet.data" and r.routing_key.replace("/", ".").startswith(
+        "campusnet.historico") for r in rows)
