@@ -148,6 +148,28 @@ def publish_count_lists(spark: SparkSession, root: str, log_path: str) -> None:
     append_to_log(spark, as_log_rows(jobs.count_encode(spark, root), ["routing_key", "window_start"]), log_path)
 
 
+HISTORY_KEYS = ["msg_id", "position"]
+# Whole-message rejects have no position; ``entry`` is the position, or 0 for them.
+QUARANTINE_KEYS = ["msg_id", "entry"]
+
+
+def _reject_rows(rejects: DataFrame, messages: DataFrame) -> DataFrame:
+    """Rejects stamped with their message time and keyed by (msg_id, entry)."""
+    return (rejects.join(messages.select("msg_id", F.col("ts").alias("msg_ts")), "msg_id")
+            .withColumn("entry", F.coalesce(F.col("position"), F.lit(0))))
+
+
+def append_visits(spark: SparkSession, visits: DataFrame, history_path: str) -> None:
+    """Append visits to the history table (by day of ``created``), once per (msg_id, position)."""
+    append_new(spark, visits.withColumn("day", F.to_date("created")), history_path, HISTORY_KEYS, ["day"])
+
+
+def append_rejects(spark: SparkSession, rejects: DataFrame, messages: DataFrame, quarantine_path: str) -> None:
+    """Append sighting rejects to the quarantine table (by day of the message), once per key."""
+    rows = _reject_rows(rejects, messages).withColumn("day", F.to_date("msg_ts"))
+    append_new(spark, rows, quarantine_path, QUARANTINE_KEYS, ["day"])
+
+
 def backfill_history(spark: SparkSession, root: str, history_path: str, quarantine_path: str, start, end) -> None:
     """Rebuild the visit history and its quarantine for messages stamped in [start, end).
 
@@ -166,8 +188,7 @@ def backfill_history(spark: SparkSession, root: str, history_path: str, quaranti
                                & (F.col("ts") < F.lit(end).cast("timestamp")))
     parsed = history.parse_history(in_period)
     rejects = history.sighting_rejects(parsed, history.resolved_sightings(parsed, read_registry(spark, root)))
-    stamped = rejects.join(in_period.select("msg_id", F.col("ts").alias("msg_ts")), "msg_id")
-    replace_period(spark, stamped, quarantine_path, "msg_ts", start, end)
+    replace_period(spark, _reject_rows(rejects, in_period), quarantine_path, "msg_ts", start, end)
 
 
 def append_probe_visits(spark: SparkSession, root: str, history_path: str, start, end) -> None:

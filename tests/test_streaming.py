@@ -116,3 +116,25 @@ def test_playlist_stream_equals_batch(spark, data_dir, scratch):
     assert ok, msg
     requests = spark.read.parquet(f"{scratch}/out/requests")
     assert requests.count() == jobs.content_requests(spark, src).count()
+
+
+def test_backfill_over_streamed_history_keeps_one_copy(spark, data_dir, scratch):
+    from footfall.plans import writers
+    src = str(data_dir / "sf0.001")
+    table_root = f"{scratch}/tables"
+    _split_table(spark, src, table_root, "messages", 3)
+    for name in ("devices", "persons", "person_types", "locations"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{table_root}/{name}.parquet")
+    out = f"{scratch}/h"
+    for q in streams.start_visit_history(spark, table_root, out, f"{scratch}/ch", max_files=1):
+        q.awaitTermination()
+    before = streams.history_view(spark, out).count()
+    writers.backfill_history(spark, table_root, f"{out}/history", f"{out}/quarantine",
+                             "2026-03-03 00:00:00", "2026-03-05 12:00:00")
+    got = streams.history_view(spark, out)
+    assert got.count() == before
+    assert got.groupBy("msg_id", "position").count().where("count > 1").count() == 0
+    ok, msg = oracle.compare(got, src, oracle.reference_sql("visit_history"))
+    assert ok, msg
+    rejects = streams.quarantine_view(spark, out)
+    assert rejects.count() == jobs.sighting_rejects(spark, src).count()
