@@ -69,7 +69,26 @@ def seen_per_window(probes: DataFrame, period_s: int = config.PERIOD_S, with_pro
     aggs = [F.max("ts").alias("last_seen")]
     if with_probes:
         aggs.append(F.count_distinct("seq").alias("probes"))
-    return probes.groupBy("site", "serial", window_start("ts", period_s).alias("window_start"), "mac").agg(*aggs)
+    ws = window_start("ts", period_s)
+    # The keys are never null; saying so once keeps every consumer's plan of
+    # this aggregation identical, so Spark computes its shuffle once and reuses it.
+    keyed = probes.where(F.col("site").isNotNull() & F.col("serial").isNotNull() & F.col("mac").isNotNull()
+                         & ws.isNotNull())
+    return keyed.groupBy("site", "serial", ws.alias("window_start"), "mac").agg(*aggs)
+
+
+def clocked_seen(probes: DataFrame | None, seen: DataFrame | None, period_s: int,
+                 with_probes: bool = False) -> DataFrame:
+    """Per-device window rows of clocked sensors, from raw probes or a stored ``device_last_seen`` table.
+
+    A deployment that stores ``device_last_seen`` (for example once a day)
+    can hand it to every tick job instead of re-reading the probes; windows
+    before the clock bound hold only clockless rows, as the bound is
+    minute-aligned.
+    """
+    if seen is not None:
+        return seen.where(has_clock("window_start"))
+    return seen_per_window(clocked(probes), period_s, with_probes)
 
 
 def windows_of(seen: DataFrame) -> DataFrame:
@@ -129,11 +148,11 @@ def _last_probe_sets(seen: DataFrame, windows: DataFrame, period_s: int, expiry_
     )
 
 
-def present_devices_last_probe(probes: DataFrame, period_s: int = config.PERIOD_S,
-                               expiry_s: int = config.EXPIRY_S) -> DataFrame:
+def present_devices_last_probe(probes: DataFrame | None, period_s: int = config.PERIOD_S,
+                               expiry_s: int = config.EXPIRY_S, seen: DataFrame | None = None) -> DataFrame:
     """(site, serial, tick, mac, anchor) for every tick, silent ticks included."""
     check_expiry(period_s, expiry_s)
-    seen = seen_per_window(clocked(probes), period_s)
+    seen = clocked_seen(probes, seen, period_s)
     windows = windows_of(seen)
     sets = _last_probe_sets(seen, windows, period_s, expiry_s)
     grid = tick_grid(windows, period_s)
@@ -143,9 +162,10 @@ def present_devices_last_probe(probes: DataFrame, period_s: int = config.PERIOD_
     )
 
 
-def sensor_latest_probe(probes: DataFrame, period_s: int = config.PERIOD_S) -> DataFrame:
+def sensor_latest_probe(probes: DataFrame | None, period_s: int = config.PERIOD_S,
+                        seen: DataFrame | None = None) -> DataFrame:
     """For every tick of every sensor: latest probe so far, staleness and probes in the window."""
-    windows = sensor_windows(clocked(probes), period_s)
+    windows = windows_of(clocked_seen(probes, seen, period_s, with_probes=True))
     grid = tick_grid(windows, period_s)
     src = windows.select("site", "serial", F.col("window_start").alias("source_window"), "anchor")
     own = windows.select("site", "serial", "window_start", "probes_in_window")
@@ -159,13 +179,13 @@ def sensor_latest_probe(probes: DataFrame, period_s: int = config.PERIOD_S) -> D
     )
 
 
-def snapshot_ticks_filled(probes: DataFrame, mode: str = "tick", period_s: int = config.PERIOD_S,
-                          expiry_s: int = config.EXPIRY_S) -> DataFrame:
+def snapshot_ticks_filled(probes: DataFrame | None, mode: str = "tick", period_s: int = config.PERIOD_S,
+                          expiry_s: int = config.EXPIRY_S, seen: DataFrame | None = None) -> DataFrame:
     """Every sensor's present set at every tick: (site, serial, tick, macs, n)."""
     if mode not in ("tick", "last_probe"):
         raise ValueError("mode must be 'tick' or 'last_probe'")
     check_expiry(period_s, expiry_s)
-    seen = seen_per_window(clocked(probes), period_s)
+    seen = clocked_seen(probes, seen, period_s)
     windows = windows_of(seen)
     grid = tick_grid(windows, period_s)
     if mode == "tick":
@@ -182,11 +202,11 @@ def snapshot_ticks_filled(probes: DataFrame, mode: str = "tick", period_s: int =
     return joined.select("site", "serial", "tick", macs.alias("macs"), F.size(macs).cast("int").alias("n"))
 
 
-def site_occupancy(probes: DataFrame, period_s: int = config.PERIOD_S,
-                   expiry_s: int = config.EXPIRY_S) -> DataFrame:
+def site_occupancy(probes: DataFrame | None, period_s: int = config.PERIOD_S,
+                   expiry_s: int = config.EXPIRY_S, seen: DataFrame | None = None) -> DataFrame:
     """Per site and tick: distinct devices present at any of its sensors, and sensors reporting."""
     check_expiry(period_s, expiry_s)
-    seen = seen_per_window(clocked(probes), period_s)
+    seen = clocked_seen(probes, seen, period_s)
     sensors = tick_grid(windows_of(seen), period_s).groupBy("site", "tick").agg(F.count("*").alias("sensors"))
     devices = (present_of(seen, period_s, expiry_s)
                .groupBy("site", plus_seconds("window_start", period_s).alias("tick"))
@@ -211,11 +231,11 @@ def hourly_occupancy_profile(occupancy: DataFrame, period_s: int = config.PERIOD
     )
 
 
-def sensor_occupancy(probes: DataFrame, period_s: int = config.PERIOD_S,
-                     expiry_s: int = config.EXPIRY_S) -> DataFrame:
+def sensor_occupancy(probes: DataFrame | None, period_s: int = config.PERIOD_S,
+                     expiry_s: int = config.EXPIRY_S, seen: DataFrame | None = None) -> DataFrame:
     """Per sensor and tick: devices present, with silent ticks as 0 (site, serial, tick, devices)."""
     check_expiry(period_s, expiry_s)
-    seen = seen_per_window(clocked(probes), period_s)
+    seen = clocked_seen(probes, seen, period_s)
     grid = tick_grid(windows_of(seen), period_s)
     counts = (present_of(seen, period_s, expiry_s)
               .groupBy("site", "serial", "window_start").agg(F.count("*").alias("devices")))

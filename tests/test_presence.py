@@ -79,3 +79,17 @@ def test_window_start_is_epoch_aligned(spark):
     df = probes(spark, [(1, "s", "x", at(0.5) .replace(second=7), A)])
     ws = presence.device_last_seen(df, period_s=300).first().window_start
     assert ws.minute % 5 == 0 and ws.second == 0
+
+
+def test_tick_jobs_from_a_stored_last_seen_table(spark, data_dir, scratch):
+    from footfall.sources.tables import read_table
+    probes = read_table(spark, str(data_dir / "sf0.001"), "probes")
+    presence.device_last_seen(probes).write.parquet(f"{scratch}/seen")
+    seen = spark.read.parquet(f"{scratch}/seen")
+    pairs = [(presence.present_devices_last_probe(probes), presence.present_devices_last_probe(None, seen=seen)),
+             (presence.sensor_latest_probe(probes), presence.sensor_latest_probe(None, seen=seen)),
+             (presence.snapshot_ticks_filled(probes), presence.snapshot_ticks_filled(None, seen=seen)),
+             (presence.site_occupancy(probes), presence.site_occupancy(None, seen=seen)),
+             (presence.sensor_occupancy(probes), presence.sensor_occupancy(None, seen=seen))]
+    for direct, stored in pairs:
+        assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, stored.collect()))
