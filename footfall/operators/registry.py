@@ -18,12 +18,19 @@ from footfall.sources.tables import Registry
 
 
 def device_types(devices: DataFrame, persons: DataFrame, person_types: DataFrame) -> DataFrame:
-    """(mac, type_name): the type of the lowest person_id that joins persons and person_types."""
+    """(mac, type_name): the type of the lowest person_id that joins persons and person_types.
+
+    The aggregation keeps the numeric type_id (a hash aggregation over the
+    registry); the name is attached afterwards from the broadcast type table.
+    """
+    types = F.broadcast(person_types.select("type_id", "type_name"))
     return (
         devices.where(F.col("person_id").isNotNull())
         .join(persons.select("person_id", "type_id"), "person_id")
-        .join(F.broadcast(person_types.select("type_id", "type_name")), "type_id")
-        .groupBy("mac").agg(F.min_by("type_name", "person_id").alias("type_name"))
+        .join(types.select("type_id"), "type_id", "left_semi")
+        .groupBy("mac").agg(F.min_by("type_id", "person_id").alias("type_id"))
+        .join(types, "type_id")
+        .select("mac", "type_name")
     )
 
 
