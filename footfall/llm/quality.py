@@ -28,15 +28,15 @@ class Rule(NamedTuple):
 
 
 RULES = (
-    Rule("mean_word_length", "word_chars / n_words", 2, 14),
-    Rule("symbols_per_word", "n_symbols / n_words", 0, 0.25),
-    Rule("stop_word_share", "n_stop_words / n_words", 0.04, 1),
-    Rule("repeated_line_share", "n_dup_lines / n_lines", 0, 0.5),
+    Rule("mean_word_length", "try_divide(word_chars, n_words)", 2, 14),
+    Rule("symbols_per_word", "try_divide(n_symbols, n_words)", 0, 0.25),
+    Rule("stop_word_share", "try_divide(n_stop_words, n_words)", 0.04, 1),
+    Rule("repeated_line_share", "try_divide(n_dup_lines, n_lines)", 0, 0.5),
 )
 #: Rules that hold before all others.
 BASE_RULES = (
     Rule("too_short", "n_words", 50, float("inf")),
-    Rule("repeats_itself", "n_repeat_words / n_words", 0, 0.5),
+    Rule("repeats_itself", "try_divide(n_repeat_words, n_words)", 0, 0.5),
 )
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_stop_words", "n_lines", "n_dup_lines", "n_repeat_words")
 
