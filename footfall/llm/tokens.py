@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -38,44 +40,60 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.by_word = _drops_space(self.tokenizer)
         self.ids: dict[bytes, bytes] = {}
-        probe = "abcdefgh"
-        self.letters_as_they_are = self.by_word and self._plain(probe) == self._whole([probe])[0]
+        self.letters = _letters(self.tokenizer) if self.by_word else {}
+        self.table, self.spelled = str.maketrans(self.letters), {}
+        self.plain = re.compile(f"[{''.join(self.letters) or '^\\s\\S'}]+").fullmatch
 
     def encode(self, text: bytes) -> bytes:
         if not self.by_word:
-            return self._whole([text.decode()])[0]
+            return self._whole(text.decode())
         words = text.split()
-        known = self.ids
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            return b"".join([known.get(w) or known.setdefault(w, self._word(w)) for w in words])
+        found = list(map(self.ids.get, words))
+        if None in found:
+            if len(self.ids) > CACHED_WORDS:
+                self.ids.clear()
+            found = [self._word(w) if x is None else x for w, x in zip(words, found, strict=True)]
+        return b"".join(found)
 
     def _word(self, word: bytes) -> bytes:
-        stem = word[:-1]
-        if word[-1:] in (b".", b",") and stem.decode(errors="ignore").isalpha():
-            return self._stem(stem) + self._stem(word[-1:])
-        return self._stem(word)
-
-    def _stem(self, word: bytes) -> bytes:
-        word = word.lower() if word.isalpha() else word
-        found = self.ids.get(word)
+        text = word.decode()
+        if text[-1] in ".," and text[:-1].isalpha():
+            found = self._part(text[:-1]) + self._part(text[-1])
+        else:
+            found = self._part(text)
+        self.ids[word] = found
+        return found
+
+    def _part(self, text: str) -> bytes:
+        """Ids of a word; one of plain letters needs only the last step of the tokenizer."""
+        if not self.plain(text):
+            key = text.encode()
+            return self.ids.get(key) or self.ids.setdefault(key, self._whole(text))
+        spelled = text.translate(self.table)
+        key = spelled.encode()
+        found = self.spelled.get(key)
         if found is None:
-            text = word.decode()
-            found = self._plain(text) if self.letters_as_they_are and word.isalpha() else self._whole([text])[0]
-            self.ids[word] = found
+            if len(self.spelled) > CACHED_WORDS:
+                self.spelled.clear()
+            found = self.spelled[key] = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
         return found
 
-    def _plain(self, word: str) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+def _letters(tokenizer: Tokenizer) -> dict[str, str]:
+    """How the tokenizer's model gets to see each Latin letter, for letters that stay single words."""
+    seen = {}
+    for letter in filter(str.isalpha, map(chr, range(0x41, 0x180))):
+        normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        if normal.isalpha() and len(pieces) == 1:
+            seen[letter] = pieces[0][0]
+    return seen
 
 
 def _drops_space(tokenizer: Tokenizer) -> bool:
