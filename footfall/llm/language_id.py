@@ -50,6 +50,12 @@ class LanguageModel(NamedTuple):
         return self.languages[int(p.argmax())], float(p.max())
 
 
+def _shares(counts: np.ndarray) -> np.ndarray:
+    shares = counts.astype(np.float32)
+    shares /= shares.sum(1, keepdims=True)
+    return shares
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(-1, keepdims=True))
     return e / e.sum(-1, keepdims=True)
@@ -64,7 +70,6 @@ def train(x: np.ndarray, y: np.ndarray, languages: list[str], size: int = 16, ep
     is more likely wrong than right is rejected.
     """
     draw = np.random.default_rng(seed)
-    x = (x / x.sum(1, keepdims=True)).astype(np.float32)
     order = draw.permutation(len(x))
     aside, rows = order[: len(x) // 5], order[len(x) // 5 :]
     embed = draw.normal(0, 0.1, (HASHES, size)).astype(np.float32)
@@ -75,14 +80,15 @@ def train(x: np.ndarray, y: np.ndarray, languages: list[str], size: int = 16, ep
     for epoch in range(epochs):
         step = np.float32(rate * (1 - epoch / epochs))
         for batch in np.array_split(draw.permutation(rows), max(1, len(rows) // 64)):
-            mean = scale * (x[batch] @ embed)
+            share = _shares(x[batch])
+            mean = scale * (share @ embed)
             error = (_softmax(mean @ out) - truth[batch]) / len(batch)
-            back = scale * (x[batch].T @ (error @ out.T))
+            back = scale * (share.T @ (error @ out.T))
             out -= step * (mean.T @ error)
             embed -= step * back
     weights = scale * (embed @ out)
     judge = aside if len(aside) else rows
-    logits = x[judge] @ weights
+    logits = _shares(x[judge]) @ weights
     cost = {t: -np.log(_softmax(t * logits)[np.arange(len(judge)), y[judge]] + 1e-12).mean() for t in 2.0 ** np.arange(-6, 6.5, 0.5)}
     return LanguageModel(languages, (min(cost, key=cost.get) * weights).astype(np.float32), 0.5)
 
@@ -111,8 +117,11 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
         "x is not null").collect()
     if not rows:
         return LanguageModel([], np.zeros((HASHES, 0), np.float32), 0.5)
-    x = np.stack([np.frombuffer(r.x, "<u2") for r in rows])
-    return train(x, np.array([languages.index(r.lang) for r in rows]), languages)
+    y = np.array([languages.index(r.lang) for r in rows])
+    x = np.empty((len(rows), HASHES), "<u2")
+    while rows:  # each row is let go once it is copied
+        x[len(rows) - 1] = np.frombuffer(rows.pop().x, "<u2")
+    return train(x, y, languages)
 
 
 def language(text: Column | str, model: LanguageModel) -> Column:
