@@ -13,7 +13,7 @@ EXPIRY_S = 10
 
 # Rows stamped before this instant come from sensors without a clock
 # (they carry seconds since boot).
-CLOCK_EPOCH = "2001-01-01 00:00:00"
+CLOCK_EPOCH_S = 978_307_200  # 2001-01-01 00:00 UTC
 
 # Label of sightings whose address is not in the registry.
 UNKNOWN_TYPE = "unknown"

@@ -17,8 +17,9 @@ from footfall.functions.timing import col_of
 _NAME = r"""(?:'([^']*)'|"([^"]*)")"""
 _PAIR = r"\(u?" + _NAME + r", ([0-9]+)\)"
 _PAIR_NC = r"""\(u?(?:'[^']*'|"[^"]*"), [0-9]+\)"""
-# Whole-text grammar: '[' pairs joined by ', ' ']' (zero pairs allowed).
-COUNT_LIST_RE = r"\A\[(?:" + _PAIR_NC + r"(?:, " + _PAIR_NC + r")*)?\]\z"
+# Whole-text grammar: '[' pairs joined by ', ' ']' (zero pairs allowed).  The
+# repetition never backtracks, so a list may have any length.
+COUNT_LIST_RE = r"\A\[(?:" + _PAIR_NC + r"(?:, " + _PAIR_NC + r")*+)?\]\z"
 PAIR_RE = _PAIR
 
 
@@ -45,7 +46,8 @@ def is_count_list(text) -> Column:
 def parse_pairs(text) -> Column:
     """Pairs of a valid count list as ``array<struct<position int, type_name string, n bigint>>``.
 
-    Null when the text does not follow the grammar.
+    Null when the text does not follow the grammar, or when a count or the
+    total of all counts does not fit a bigint.
     """
     t = col_of(text)
     single = F.regexp_extract_all(t, F.lit(PAIR_RE), 1)
@@ -57,7 +59,8 @@ def parse_pairs(text) -> Column:
         lambda p, i: F.struct(
             (i + 1).cast("int").alias("position"),
             F.when(F.length(p["s"]) > 0, p["s"]).otherwise(p["d"]).alias("type_name"),
-            p["v"].cast("bigint").alias("n"),
+            p["v"].try_cast("bigint").alias("n"),
         ),
     )
-    return F.when(is_count_list(t), pairs)
+    total = F.aggregate(pairs, F.lit(0).cast("bigint"), lambda acc, p: F.try_add(acc, p["n"]))
+    return F.when(is_count_list(t) & total.isNotNull(), pairs)

@@ -29,12 +29,6 @@ def plus_seconds(ts, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(col_of(ts)) + F.lit(int(seconds * MICROS)))
 
 
-def seconds_between(start, end) -> Column:
-    """Whole seconds from ``start`` to ``end``, rounded down."""
-    diff = F.unix_micros(col_of(end)) - F.unix_micros(col_of(start))
-    return F.floor(diff / F.lit(MICROS)).cast("bigint")
-
-
 def seconds_between_exact(start, end) -> Column:
     """Seconds from ``start`` to ``end`` as a double (microsecond precision)."""
     return (F.unix_micros(col_of(end)) - F.unix_micros(col_of(start))) / F.lit(float(MICROS))
@@ -42,8 +36,14 @@ def seconds_between_exact(start, end) -> Column:
 
 def has_clock(ts) -> Column:
     """True for rows stamped by a sensor with a set clock."""
-    return col_of(ts) >= F.lit(config.CLOCK_EPOCH).cast("timestamp")
+    return col_of(ts) >= F.timestamp_micros(F.lit(config.CLOCK_EPOCH_S * MICROS))
 
 
 def utc_day(ts) -> Column:
-    return F.to_date(col_of(ts))
+    """UTC date of ``ts``, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(ts)) / F.lit(86_400)).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """UTC hour of day of ``ts``, whatever the session's time zone."""
+    return F.pmod(F.floor(F.unix_seconds(col_of(ts)) / F.lit(3_600)), F.lit(24)).cast("int")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.frames import with_frame_fields
-from footfall.functions.timing import MICROS, has_clock, seconds_between_exact, window_start
+from footfall.functions.timing import MICROS, has_clock, seconds_between_exact, utc_day, window_start
 from footfall.operators.presence import clocked
 
 
@@ -117,20 +117,20 @@ def dwell_quantiles(sessions: DataFrame, relative_error: float = 0.005,
 
 def approx_site_reach(probes: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct devices per site and UTC day, from mergeable HLL sketches."""
-    return (probes.groupBy("site", F.to_date("ts").alias("day"))
+    return (probes.groupBy("site", utc_day("ts").alias("day"))
             .agg(F.hll_sketch_agg("mac", lg_config_k).alias("sketch"))
             .select("site", "day", F.hll_sketch_estimate("sketch").cast("double").alias("devices_est")))
 
 
 def sensor_health(frames: DataFrame, probes: DataFrame, locations: DataFrame) -> DataFrame:
     """Daily per-sensor capture health from frames and probes, with registration."""
-    fr = (with_frame_fields(frames).select("seq", "site", "serial", F.to_date("ts").alias("day"), "damaged",
+    fr = (with_frame_fields(frames).select("seq", "site", "serial", utc_day("ts").alias("day"), "damaged",
                                            F.col("is_probe_request").alias("probe"))
           .dropDuplicates(["seq"])
           .groupBy("site", "serial", "day")
           .agg(F.count("*").alias("frames"), F.count(F.when(F.col("probe"), 1)).alias("probe_frames"),
                F.count(F.when(F.col("damaged"), 1)).alias("damaged_frames")))
-    pr = (probes.select("seq", "site", "serial", "mac", F.to_date("ts").alias("day"),
+    pr = (probes.select("seq", "site", "serial", "mac", utc_day("ts").alias("day"),
                         window_start("ts", 60).alias("minute"))
           .dropDuplicates(["seq"])
           .groupBy("site", "serial", "day")
@@ -149,7 +149,7 @@ def sensor_health(frames: DataFrame, probes: DataFrame, locations: DataFrame) ->
 def probe_archive(probes: DataFrame) -> DataFrame:
     """Distinct clocked probes with their UTC day, ready to store by day and site."""
     return (probes.where(has_clock("ts")).dropDuplicates(["seq"])
-            .select("seq", "serial", "site", "ts", "mac", "ssid", F.to_date("ts").alias("day")))
+            .select("seq", "serial", "site", "ts", "mac", "ssid", utc_day("ts").alias("day")))
 
 
 def clockless_probes(probes: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall import config
 from footfall.functions.slots import display_slots, share
+from footfall.functions.timing import utc_day, utc_hour
 from footfall.operators.presence import present_devices
 
 
@@ -46,7 +47,7 @@ def site_audience_slots(probes: DataFrame, types: DataFrame, period_s: int = con
 
 def daily_site_audience(present: DataFrame, types: DataFrame) -> DataFrame:
     """Distinct devices per site, UTC day and type, and each type's share of the day."""
-    daily = present.select("site", F.to_date("window_start").alias("day"), "mac").distinct()
+    daily = present.select("site", utc_day("window_start").alias("day"), "mac").distinct()
     counts = label_types(daily, types).groupBy("site", "day", "type_name").agg(F.count("*").alias("devices"))
     w = Window.partitionBy("site", "day")
     return counts.select("site", "day", "type_name", "devices",
@@ -58,7 +59,7 @@ def unregistered_share(present: DataFrame, types: DataFrame) -> DataFrame:
     known = types.select("mac", F.lit(True).alias("_registered"))
     return (
         present.join(known, "mac", "left")
-        .groupBy("site", F.to_date("window_start").alias("day"))
+        .groupBy("site", utc_day("window_start").alias("day"))
         .agg(F.count("*").alias("present"), F.count(F.when(F.col("_registered").isNull(), 1)).alias("unregistered"))
         .select("site", "day", "present", F.col("unregistered").cast("bigint"),
                 share("unregistered", "present").alias("share"))
@@ -67,7 +68,7 @@ def unregistered_share(present: DataFrame, types: DataFrame) -> DataFrame:
 
 def returning_devices(present: DataFrame) -> DataFrame:
     """Per site and day: devices present, those seen there on an earlier day, and new ones."""
-    daily = present.select("site", "mac", F.to_date("window_start").alias("day")).distinct()
+    daily = present.select("site", "mac", utc_day("window_start").alias("day")).distinct()
     first = daily.groupBy("site", "mac").agg(F.min("day").alias("first_day"))
     return (
         daily.join(first, ["site", "mac"])
@@ -103,7 +104,7 @@ def hourly_type_mix(slots: DataFrame) -> DataFrame:
     are over all of the site's windows in that hour.
     """
     hours = slots.select("site", "window_start", "type_name", "n", "total", "slots",
-                         F.hour("window_start").cast("int").alias("hour"))
+                         utc_hour("window_start").alias("hour"))
     windows = (hours.select("site", "hour", "window_start").distinct()
                .groupBy("site", "hour").agg(F.count("*").alias("windows")))
     sums = hours.groupBy("site", "hour", "type_name").agg(

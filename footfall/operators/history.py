@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import envelope
-from footfall.functions.timing import plus_seconds
+from footfall.functions.timing import plus_seconds, utc_day
 from footfall.functions.tokens import history_fields, split_tokens
 from footfall.operators.messages import of_kind
 from footfall.operators.registry import resolved_owners, sensor_locations
@@ -60,7 +60,7 @@ def sighting_rejects(parsed: DataFrame, resolved: DataFrame) -> DataFrame:
 
 
 def location_daily_visitors(visit_rows: DataFrame) -> DataFrame:
-    return (visit_rows.groupBy("location_id", F.to_date("created").alias("day"))
+    return (visit_rows.groupBy("location_id", utc_day("created").alias("day"))
             .agg(F.count("*").alias("visits"), F.count_distinct("user_id").alias("visitors"),
                  F.min("created").alias("first_visit"), F.max("created").alias("last_visit")))
 

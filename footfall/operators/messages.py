@@ -7,7 +7,7 @@ message once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall import config
@@ -28,8 +28,12 @@ def normalize(messages: DataFrame) -> DataFrame:
 
 
 def ingest(messages: DataFrame) -> DataFrame:
-    """One row per distinct msg_id with topic, kind, site and decoded text."""
-    return normalize(messages.dropDuplicates(["msg_id"]))
+    """One row per distinct msg_id with topic, kind, site and decoded text.
+
+    Redeliveries are copies of the whole row, so whole rows are compared;
+    filters on kind or time then apply before the shuffle, at the scan.
+    """
+    return normalize(messages.select("msg_id", "ts", "exchange", "routing_key", "body").distinct())
 
 
 def ingest_view(ingested: DataFrame) -> DataFrame:
@@ -133,6 +137,12 @@ def fan_out_snapshots(snapshots: DataFrame) -> DataFrame:
         )))
 
 
+def _identity(df: DataFrame, name: str) -> Column:
+    """Text of an identity column; times as microseconds, which no time zone changes."""
+    is_time = df.schema[name].dataType.typeName() == "timestamp"
+    return (F.unix_micros(name) if is_time else F.col(name)).cast("string")
+
+
 def as_log_rows(df: DataFrame, id_cols: list[str]) -> DataFrame:
     """Envelope for appending published messages to the log.
 
@@ -140,7 +150,7 @@ def as_log_rows(df: DataFrame, id_cols: list[str]) -> DataFrame:
     the same message after a restart writes the same id and readers collapse it.
     """
     return df.select(
-        F.sha2(F.concat_ws("\u0001", *[F.col(c).cast("string") for c in id_cols]), 256).substr(1, 26)
+        F.sha2(F.concat_ws("\u0001", *[_identity(df, c) for c in id_cols]), 256).substr(1, 26)
         .alias("msg_id"),
         F.col("ts"), F.lit(config.EXCHANGE).alias("exchange"), F.col("routing_key"),
         F.col("body").cast("binary").alias("body"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall import config
-from footfall.functions.timing import has_clock, plus_seconds, window_start
+from footfall.functions.timing import has_clock, plus_seconds, utc_day, utc_hour, window_start
 
 
 def check_expiry(period_s: int, expiry_s: int) -> None:
@@ -219,10 +219,10 @@ def site_occupancy(probes: DataFrame | None, period_s: int = config.PERIOD_S,
 def hourly_occupancy_profile(occupancy: DataFrame, period_s: int = config.PERIOD_S) -> DataFrame:
     """Per site and UTC hour of day: peak and mean devices, silent minutes counted as 0."""
     w = occupancy.withColumn("w", plus_seconds("tick", -period_s))
-    days = w.groupBy("site").agg(F.count_distinct(F.to_date("w")).alias("days"))
+    days = w.groupBy("site").agg(F.count_distinct(utc_day("w")).alias("days"))
     ticks_per_hour = 3600 // period_s
     return (
-        w.groupBy("site", F.hour("w").cast("int").alias("hour"))
+        w.groupBy("site", utc_hour("w").alias("hour"))
         .agg(F.max("devices").alias("peak_devices"), F.sum("devices").alias("device_minutes"))
         .join(days, "site")
         .select("site", "hour", F.col("peak_devices").cast("bigint"),

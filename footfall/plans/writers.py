@@ -21,6 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.timing import utc_day
 from footfall.operators import activity, frames, history
 from footfall.plans import jobs
 from footfall.sources.tables import read_registry, read_table
@@ -83,9 +84,9 @@ def replace_period(spark: SparkSession, df: DataFrame, path: str, time_col: str,
     period are kept; other days are not touched.
     """
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    new = df.withColumn(day_col, F.to_date(time_col))
+    new = df.withColumn(day_col, utc_day(time_col))
     if exists(spark, path):
-        days = spark.range(1).select(F.explode(F.sequence(F.to_date(lo), F.to_date(hi))).alias(day_col))
+        days = spark.range(1).select(F.explode(F.sequence(utc_day(lo), utc_day(hi))).alias(day_col))
         old = (spark.read.parquet(path).join(days, day_col, "left_semi")
                .where((F.col(time_col) < lo) | (F.col(time_col) >= hi)))
         new = old.unionByName(new.select(*old.columns))
@@ -111,7 +112,7 @@ def upsert_latest(spark: SparkSession, df: DataFrame, path: str, keys: list[str]
 def save_frames_to_probes(spark: SparkSession, root: str, probes_path: str, rejects_path: str) -> None:
     """Decode stored captures: probe rows to one table, damaged frames with a reason to another."""
     raw = read_table(spark, root, "frames")
-    append_new(spark, frames.frames_to_probes(raw).withColumn("day", F.to_date("ts")), probes_path, ["seq"], ["day"])
+    append_new(spark, frames.frames_to_probes(raw).withColumn("day", utc_day("ts")), probes_path, ["seq"], ["day"])
     append_new(spark, frames.frame_rejects(raw).select("seq", "reason"), rejects_path, ["seq"])
 
 
@@ -128,13 +129,13 @@ def save_message_quarantine(spark: SparkSession, root: str, path: str) -> None:
 
 def save_content_requests(spark: SparkSession, root: str, path: str) -> None:
     """Requests for the content service, one row per display and count message."""
-    append_new(spark, jobs.content_requests(spark, root).withColumn("day", F.to_date("window_start")), path,
+    append_new(spark, jobs.content_requests(spark, root).withColumn("day", utc_day("window_start")), path,
                ["display_serial", "msg_id"], ["day"])
 
 
 def append_to_log(spark: SparkSession, log_rows: DataFrame, log_path: str) -> None:
     """Append published messages (msg_id, ts, exchange, routing_key, body) to the log, once each."""
-    append_new(spark, log_rows.withColumn("day", F.to_date("ts")), log_path, ["msg_id"], ["day"])
+    append_new(spark, log_rows.withColumn("day", utc_day("ts")), log_path, ["msg_id"], ["day"])
 
 
 def publish_sensor_snapshots(spark: SparkSession, root: str, log_path: str) -> None:
@@ -161,12 +162,12 @@ def _reject_rows(rejects: DataFrame, messages: DataFrame) -> DataFrame:
 
 def append_visits(spark: SparkSession, visits: DataFrame, history_path: str) -> None:
     """Append visits to the history table (by day of ``created``), once per (msg_id, position)."""
-    append_new(spark, visits.withColumn("day", F.to_date("created")), history_path, HISTORY_KEYS, ["day"])
+    append_new(spark, visits.withColumn("day", utc_day("created")), history_path, HISTORY_KEYS, ["day"])
 
 
 def append_rejects(spark: SparkSession, rejects: DataFrame, messages: DataFrame, quarantine_path: str) -> None:
     """Append sighting rejects to the quarantine table (by day of the message), once per key."""
-    rows = _reject_rows(rejects, messages).withColumn("day", F.to_date("msg_ts"))
+    rows = _reject_rows(rejects, messages).withColumn("day", utc_day("msg_ts"))
     append_new(spark, rows, quarantine_path, QUARANTINE_KEYS, ["day"])
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from footfall.functions.timing import utc_day, utc_hour
 from footfall.operators import audience, history, messages, registry
 from footfall.sources.tables import Registry
 from tests.helpers import messages as msgs, table
@@ -110,3 +111,35 @@ def test_count_encode_orders_by_code_point(spark):
          ("hall", None, "técnico", 1)], "site string, window_start timestamp, type_name string, n bigint")
     body = messages.count_encode(counts).first().body
     assert body == "[('Staff', 1), (\"it's\", 3), ('staff', 2), ('técnico', 1)]"
+
+
+def test_long_count_lists_and_large_counts(spark):
+    long = "[" + ", ".join(f"('t{i}', 1)" for i in range(50_000)) + "]"
+    rows = [("a", 0, "campusnet.frequencia.hall", long), ("b", 1, "campusnet.frequencia.hall", "[('staff', 99999999999999999999)]"),
+            ("c", 2, "campusnet.frequencia.hall", "[('a', 9223372036854775807), ('b', 1)]")]
+    log = messages.ingest(msgs(spark, rows))
+    assert messages.count_decode(log).groupBy("msg_id").count().collect() == [("a", 50_000)]
+    rejected = {(r.msg_id, r.reason) for r in messages.message_quarantine(log).collect()}
+    assert rejected == {("b", "unparsed"), ("c", "unparsed")}
+
+
+def test_log_filters_apply_before_the_shuffle(spark, data_dir):
+    log = messages.ingest(spark.read.parquet(str(data_dir / "sf0.001" / "messages.parquet")))
+    late = log.where("ts >= timestamp'2026-03-05 00:00:00'").where("kind = 'counts'")
+    plan = late._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter")
+    assert "GreaterThanOrEqual(ts" in late._jdf.queryExecution().executedPlan().toString()
+
+
+def test_message_ids_and_days_do_not_follow_the_session_time_zone(spark):
+    rows = spark.sql("select 'k' routing_key, 'b' body, timestamp_seconds(1793512800 + 3600 * id) ts from range(2)")
+    found = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            ids = messages.as_log_rows(rows, ["routing_key", "ts"]).select("msg_id", utc_day("ts"), utc_hour("ts"))
+            found.append(sorted(map(tuple, ids.collect())))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[0] == found[1]
+    assert len({i for i, *_ in found[0]}) == 2
