@@ -102,4 +102,5 @@ def judged(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RU
 
 def good_documents(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass every rule, with all their columns."""
-    return judged(docs, text_col, rules).where("kept").select("doc.*")
+    # A filter would be pushed below the measures and repeat their work for every word; a generator stays here.
+    return judged(docs, text_col, rules).select(F.inline(F.when(F.col("kept"), F.array("doc"))))
