@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -89,23 +90,30 @@ def train(x: np.ndarray, y: np.ndarray, languages: list[str], size: int = 16, ep
     weights = scale * (embed @ out)
     judge = aside if len(aside) else rows
     logits = _shares(x[judge]) @ weights
-    cost = {t: -np.log(_softmax(t * logits)[np.arange(len(judge)), y[judge]] + 1e-12).mean() for t in 2.0 ** np.arange(-6, 6.5, 0.5)}
-    return LanguageModel(languages, (min(cost, key=cost.get) * weights).astype(np.float32), 0.5)
+    sure = (len(judge) + 1) / (len(judge) + 2)  # no finite sample shows that a prediction is always right
+
+    def cost(sharpness: float) -> float:
+        right = np.clip(_softmax(sharpness * logits)[np.arange(len(judge)), y[judge]], 1e-7, 1 - 1e-7)
+        return -(sure * np.log(right) + (1 - sure) * np.log(1 - right)).mean()
+
+    return LanguageModel(languages, (min(2.0 ** np.arange(-6, 6.5, 0.5), key=cost) * weights).astype(np.float32), 0.5)
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
         per_language: int = 800) -> LanguageModel:
     """Learn from about ``per_language`` rows of each labelled language, drawn by a hash of the id.
 
-    The driver gets only their subword counts.  Rows without a label or a
-    letter teach nothing; without any other rows, all texts are unknown.
+    One task gets their subword counts, 32 KB a row, and returns the weights.
+    Rows without a label or a letter teach nothing; without any other rows,
+    all texts are unknown.
     """
     labelled = docs.select(F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text"),
                            F.pmod(F.xxhash64(F.col(f"`{id_col}`")), F.lit(1 << 20)).alias("draw")).where("lang is not null")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
+    nothing = LanguageModel([], np.zeros((HASHES, 0), np.float32), 0.5)
     if not languages:
-        return LanguageModel([], np.zeros((HASHES, 0), np.float32), 0.5)
+        return nothing
     share = F.create_map(*(F.lit(v) for k, n in sizes.items() for v in (k, int((1 << 20) * min(1.0, per_language / n)))))
 
     @F.arrow_udf("binary")
@@ -113,15 +121,21 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
         found = (subwords(t) for t in values(texts))
         return pa.array([None if c is None else np.minimum(c, 65535).astype("<u2").tobytes() for c in found], pa.binary())
 
-    rows = labelled.where(F.col("draw") < share[F.col("lang")]).select("lang", counts(as_bytes("text")).alias("x")).where(
-        "x is not null").collect()
-    if not rows:
-        return LanguageModel([], np.zeros((HASHES, 0), np.float32), 0.5)
-    y = np.array([languages.index(r.lang) for r in rows])
-    x = np.empty((len(rows), HASHES), "<u2")
-    while rows:  # each row is let go once it is copied
-        x[len(rows) - 1] = np.frombuffer(rows.pop().x, "<u2")
-    return train(x, y, languages)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        x, y = [], []
+        for b in batches:
+            x += [np.frombuffer(v, "<u2") for v in values(b.column("x"))]
+            y += map(languages.index, b.column("lang").to_pylist())
+        if x:
+            model = train(np.stack(x), np.array(y), languages)
+            yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.least])], ["weights", "least"])
+
+    drawn = labelled.where(F.col("draw") < share[F.col("lang")]).select("draw", "lang", counts(as_bytes("text")).alias("x"))
+    model = drawn.where("x is not null").repartition(1).sortWithinPartitions("draw", "lang", "x").mapInArrow(
+        learn, "weights binary, least double").first()
+    if model is None:
+        return nothing
+    return LanguageModel(languages, np.frombuffer(model.weights, np.float32).reshape(HASHES, -1), model.least)
 
 
 def language(text: Column | str, model: LanguageModel) -> Column:
