@@ -96,10 +96,8 @@ def close_pairs(prints: DataFrame, distance: int = 2) -> DataFrame:
     of all pairs; the components are the same.
     """
     parts = best_parts(prints, distance)
-    keys = F.array(*(F.struct(F.lit(k).alias("part"), F.col("fp").bitwiseAND(_signed(mask)).bitwiseXOR(_signed(flip)).alias("key"),
-                              F.lit(flip == 0).alias("own"))
-                     for k, (mask, threshold) in enumerate(parts) for flip in _flips(mask, threshold)))
-    entries = prints.select("fp", F.explode(keys).alias("e")).select("fp", "e.*")
+    probes = F.flatten(F.array(*(_probes(k, mask, threshold) for k, (mask, threshold) in enumerate(parts))))
+    entries = prints.select("fp", F.explode(probes).alias("e")).select("fp", "e.*")
     sizes = entries.groupBy("part", "key").agg(F.count("*").alias("n")).where("n > 1")
     members = entries.join(sizes, ["part", "key"]).checkpoint()
     few = members.where(F.col("n") <= DENSE)
@@ -111,6 +109,13 @@ def close_pairs(prints: DataFrame, distance: int = 2) -> DataFrame:
     return pairs.union(_through_neighbours(dense, distance))
 
 
+def _probes(part: int, mask: int, threshold: int) -> Column:
+    """The keys within ``threshold`` bits of a fingerprint's own key in one part."""
+    key = F.col("fp").bitwiseAND(F.lit(_signed(mask)))
+    return F.transform(_longs(_flips(mask, threshold)), lambda flip: F.struct(
+        F.lit(part).alias("part"), key.bitwiseXOR(flip).alias("key"), (flip == 0).alias("own")))
+
+
 def _through_neighbours(prints: DataFrame, distance: int) -> DataFrame:
     """Edges from each fingerprint to the smallest one near a point between them.
 
@@ -118,16 +123,20 @@ def _through_neighbours(prints: DataFrame, distance: int) -> DataFrame:
     of both; for odd distances one side goes a bit further.
     """
     every = (1 << BITS) - 1
-    short = [_signed(x) for x in _flips(every, distance // 2)]
-    far = [_signed(x) for x in _flips(every, distance - distance // 2)]
-    points, sources = (prints.select("fp", F.explode(F.array(*(F.col("fp").bitwiseXOR(x) for x in flips))).alias("point"))
-                       for flips in (far, short))
+    points, sources = (prints.select("fp", F.explode(F.transform(
+        _longs(_flips(every, radius)), lambda flip: F.col("fp").bitwiseXOR(flip))).alias("point"))
+        for radius in (distance - distance // 2, distance // 2))
     least = sources.groupBy("point").agg(F.min("fp").alias("m"))
     return points.join(least, "point").where("fp != m").select("fp", "m").distinct()
 
 
-def _signed(x: int) -> Column:
-    return F.lit(x - (1 << BITS) if x >> (BITS - 1) else x).cast("long")
+def _signed(x: int) -> int:
+    return x - (1 << BITS) if x >> (BITS - 1) else x
+
+
+def _longs(numbers: Iterator[int]) -> Column:
+    """A constant array, which stays a single value in the compiled code however long it is."""
+    return F.split(F.lit(",".join(str(_signed(x)) for x in numbers)), ",").cast("array<long>")
 
 
 def _flips(mask: int, most: int) -> Iterator[int]:
@@ -141,7 +150,7 @@ def best_parts(prints: DataFrame, distance: int) -> list[tuple[int, int]]:
     count, together = bit_statistics(prints)
     choices = {m: correlated_parts(together / max(count, 1), m) for m in range(2, distance + 3)}
     flat = [(m, k, mask) for m, masks in choices.items() for k, mask in enumerate(masks)]
-    keys = F.array(*(F.struct(F.lit(i).alias("i"), F.col("fp").bitwiseAND(_signed(mask)).alias("key"))
+    keys = F.array(*(F.struct(F.lit(i).alias("i"), F.col("fp").bitwiseAND(F.lit(_signed(mask))).alias("key"))
                      for i, (_, _, mask) in enumerate(flat)))
     groups = prints.select(F.explode(keys).alias("e")).groupBy("e.i", "e.key").count()
     same = dict(groups.groupBy("i").agg(F.sum(F.col("count").cast("double") * (F.col("count") - 1) / 2)).collect())
