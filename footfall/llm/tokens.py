@@ -19,7 +19,7 @@ from footfall.llm.prefix import running_sums
 from footfall.llm.words import as_bytes
 
 #: Words whose ids a task keeps.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 #: ORC keeps the smallest and largest id of each stripe and of every 10,000 rows, and a Bloom filter of the ids.
 ORC_OPTIONS = {"orc.bloom.filter.fpp": "0.01", "orc.row.index.stride": "10000", "orc.stripe.size": str(64 << 20)}
 
