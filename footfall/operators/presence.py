@@ -16,7 +16,7 @@ most one row per window, so no task receives more than time allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall import config
@@ -100,33 +100,31 @@ def windows_of(seen: DataFrame) -> DataFrame:
     return seen.groupBy("site", "serial", "window_start").agg(*aggs)
 
 
-def present_of(seen: DataFrame, period_s: int, expiry_s: int) -> DataFrame:
-    return seen.where(F.col("last_seen") > plus_seconds("window_start", period_s - expiry_s))
+def is_present(period_s: int, expiry_s: int) -> Column:
+    """Whether a device of a window is still present at the window's end."""
+    return F.col("last_seen") > plus_seconds("window_start", period_s - expiry_s)
 
 
-def sensor_windows(probes: DataFrame, period_s: int = config.PERIOD_S) -> DataFrame:
-    """Per (site, serial, window_start) with probes: latest probe time and distinct probes."""
-    return windows_of(seen_per_window(probes, period_s, with_probes=True))
+def present_of(seen: DataFrame, period_s: int, expiry_s: int) -> DataFrame:
+    return seen.where(is_present(period_s, expiry_s))
 
 
 def tick_grid(windows: DataFrame, period_s: int = config.PERIOD_S) -> DataFrame:
     """Every tick of every sensor, from its first to its last window, silent ones included.
 
-    ``windows`` holds (site, serial, window_start) of non-empty windows.
-    Returns (site, serial, window_start, tick, source_window): ``source_window``
-    is the latest non-empty window at or before this one.  Rows per sensor are
-    bounded by its time span, not by how many probes it sent.
+    ``windows`` holds one row per non-empty (site, serial, window_start).  Each
+    one is repeated for the silent windows that follow it, with all its
+    columns: ``source_window`` is its own start, ``window_start`` and ``tick``
+    are the start and end of the window reported.  Rows per sensor are bounded
+    by its time span, not by how many probes it sent.
     """
     step = F.expr(f"INTERVAL {int(period_s)} SECONDS")
-    spans = windows.groupBy("site", "serial").agg(
-        F.min("window_start").alias("first_ws"), F.max("window_start").alias("last_ws"))
-    grid = spans.select("site", "serial", F.explode(F.sequence("first_ws", "last_ws", step)).alias("window_start"))
-    nonempty = windows.select("site", "serial", "window_start", F.col("window_start").alias("filled_ws"))
-    w = Window.partitionBy("site", "serial").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
+    following = F.lead("window_start").over(Window.partitionBy("site", "serial").orderBy("window_start"))
+    until = F.coalesce(plus_seconds(following, -period_s), F.col("window_start"))
     return (
-        grid.join(nonempty, ["site", "serial", "window_start"], "left")
-        .select("site", "serial", "window_start", plus_seconds("window_start", period_s).alias("tick"),
-                F.last("filled_ws", ignorenulls=True).over(w).alias("source_window"))
+        windows.withColumn("until", until).withColumnRenamed("window_start", "source_window")
+        .withColumn("window_start", F.explode(F.sequence("source_window", "until", step))).drop("until")
+        .withColumn("tick", plus_seconds("window_start", period_s))
     )
 
 
@@ -155,7 +153,7 @@ def present_devices_last_probe(probes: DataFrame | None, period_s: int = config.
     seen = clocked_seen(probes, seen, period_s)
     windows = windows_of(seen)
     sets = _last_probe_sets(seen, windows, period_s, expiry_s)
-    grid = tick_grid(windows, period_s)
+    grid = tick_grid(windows.select("site", "serial", "window_start"), period_s)
     return (
         grid.join(sets.withColumnRenamed("window_start", "source_window"), ["site", "serial", "source_window"])
         .select("site", "serial", "tick", "mac", "anchor")
@@ -166,17 +164,15 @@ def sensor_latest_probe(probes: DataFrame | None, period_s: int = config.PERIOD_
                         seen: DataFrame | None = None) -> DataFrame:
     """For every tick of every sensor: latest probe so far, staleness and probes in the window."""
     windows = windows_of(clocked_seen(probes, seen, period_s, with_probes=True))
-    grid = tick_grid(windows, period_s)
-    src = windows.select("site", "serial", F.col("window_start").alias("source_window"), "anchor")
-    own = windows.select("site", "serial", "window_start", "probes_in_window")
-    return (
-        grid.join(src, ["site", "serial", "source_window"])
-        .join(own, ["site", "serial", "window_start"], "left")
-        .select("site", "serial", "tick", "anchor",
-                F.floor((F.unix_micros("tick") - F.unix_micros("anchor")) / F.lit(1_000_000)).cast("bigint")
-                .alias("staleness_s"),
-                F.coalesce("probes_in_window", F.lit(0)).cast("bigint").alias("probes_in_window"))
-    )
+    return tick_grid(windows, period_s).select(
+        "site", "serial", "tick", "anchor",
+        F.floor((F.unix_micros("tick") - F.unix_micros("anchor")) / F.lit(1_000_000)).cast("bigint").alias("staleness_s"),
+        _unless_silent("probes_in_window", F.lit(0).cast("bigint")).alias("probes_in_window"))
+
+
+def _unless_silent(value: str, otherwise: Column) -> Column:
+    """A column of ``tick_grid`` for the window that it describes, ``otherwise`` for silent windows after it."""
+    return F.when(F.col("window_start") == F.col("source_window"), F.col(value)).otherwise(otherwise)
 
 
 def snapshot_ticks_filled(probes: DataFrame | None, mode: str = "tick", period_s: int = config.PERIOD_S,
@@ -186,20 +182,16 @@ def snapshot_ticks_filled(probes: DataFrame | None, mode: str = "tick", period_s
         raise ValueError("mode must be 'tick' or 'last_probe'")
     check_expiry(period_s, expiry_s)
     seen = clocked_seen(probes, seen, period_s)
-    windows = windows_of(seen)
-    grid = tick_grid(windows, period_s)
     if mode == "tick":
-        present = (present_of(seen, period_s, expiry_s)
-                   .groupBy("site", "serial", "window_start")
-                   .agg(F.sort_array(F.collect_set("mac")).alias("macs")))
-        joined = grid.join(present, ["site", "serial", "window_start"], "left")
+        present = F.when(is_present(period_s, expiry_s), F.col("mac"))
+        sets = seen.groupBy("site", "serial", "window_start").agg(F.sort_array(F.collect_set(present)).alias("macs"))
+        macs = _unless_silent("macs", F.array().cast("array<string>"))
     else:
-        sets = (_last_probe_sets(seen, windows, period_s, expiry_s)
-                .groupBy("site", "serial", F.col("window_start").alias("source_window"))
-                .agg(F.sort_array(F.collect_set("mac")).alias("macs")))
-        joined = grid.join(sets, ["site", "serial", "source_window"], "left")
-    macs = F.coalesce(F.col("macs"), F.array().cast("array<string>"))
-    return joined.select("site", "serial", "tick", macs.alias("macs"), F.size(macs).cast("int").alias("n"))
+        # Every window's latest probe is present, so no window is missing here.
+        sets = (_last_probe_sets(seen, windows_of(seen), period_s, expiry_s)
+                .groupBy("site", "serial", "window_start").agg(F.sort_array(F.collect_set("mac")).alias("macs")))
+        macs = F.col("macs")
+    return tick_grid(sets, period_s).select("site", "serial", "tick", macs.alias("macs")).withColumn("n", F.size("macs"))
 
 
 def site_occupancy(probes: DataFrame | None, period_s: int = config.PERIOD_S,
@@ -236,8 +228,6 @@ def sensor_occupancy(probes: DataFrame | None, period_s: int = config.PERIOD_S,
     """Per sensor and tick: devices present, with silent ticks as 0 (site, serial, tick, devices)."""
     check_expiry(period_s, expiry_s)
     seen = clocked_seen(probes, seen, period_s)
-    grid = tick_grid(windows_of(seen), period_s)
-    counts = (present_of(seen, period_s, expiry_s)
-              .groupBy("site", "serial", "window_start").agg(F.count("*").alias("devices")))
-    return (grid.join(counts, ["site", "serial", "window_start"], "left")
-            .select("site", "serial", "tick", F.coalesce("devices", F.lit(0)).cast("bigint").alias("devices")))
+    counts = seen.groupBy("site", "serial", "window_start").agg(F.count_if(is_present(period_s, expiry_s)).alias("devices"))
+    return tick_grid(counts, period_s).select(
+        "site", "serial", "tick", _unless_silent("devices", F.lit(0).cast("bigint")).alias("devices"))

@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.topics import matches
-
-# Bindings are broker configuration; more than this many is refused rather
-# than planned as one expression per binding.
-MAX_BINDINGS = 10_000
+from footfall.functions.envelope import topic
+from footfall.functions.topics import matches, pattern_token, regex_of, topic_tokens
 
 
 def topic_match(messages: DataFrame, pattern: str) -> DataFrame:
@@ -18,38 +15,21 @@ def topic_match(messages: DataFrame, pattern: str) -> DataFrame:
             .dropDuplicates(["msg_id"]))
 
 
-def queue_bindings(bindings: DataFrame) -> dict[str, list[str]]:
-    """Queue -> sorted distinct binding keys, read from the (small) bindings table."""
-    rows = bindings.select("queue", "binding_key").distinct().limit(MAX_BINDINGS + 1).collect()
-    if len(rows) > MAX_BINDINGS:
-        raise ValueError(f"more than {MAX_BINDINGS} bindings")
-    out: dict[str, list[str]] = {}
-    for r in rows:
-        out.setdefault(r["queue"], []).append(r["binding_key"])
-    return {q: sorted(set(keys)) for q, keys in sorted(out.items())}
-
-
 def topic_subscribe(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     """(queue, msg_id, matched): each matching message once per queue.
 
-    Every distinct binding key becomes one boolean column, evaluated once per
-    message in a single scan; there is no join between messages and bindings.
+    Binding keys meet the distinct topics that share a word with them, and only
+    those are matched in full.  Messages then join their topic's queues.
     """
-    by_queue = queue_bindings(bindings)
-    keys = sorted({k for ks in by_queue.values() for k in ks})
-    if not keys:
-        return messages.sparkSession.createDataFrame([], "queue string, msg_id string, matched int")
-    flags = {k: f"_m{i}" for i, k in enumerate(keys)}
-    msgs = messages.select("msg_id", "routing_key").dropDuplicates(["msg_id"])
-    flagged = msgs.select("msg_id", *[matches(k).cast("int").alias(c) for k, c in flags.items()])
-    per_queue = []
-    for q, ks in by_queue.items():
-        n = F.lit(0)
-        for k in ks:
-            n = n + F.col(flags[k])
-        per_queue.append(F.struct(F.lit(q).alias("queue"), n.cast("int").alias("matched")))
-    return (flagged.select("msg_id", F.inline(F.array(*per_queue)))
-            .where(F.col("matched") > 0).select("queue", "msg_id", "matched"))
+    msgs = messages.select("msg_id", topic(F.col("routing_key")).alias("topic")).dropDuplicates(["msg_id"])
+    topics = messages.select(topic(F.col("routing_key")).alias("topic")).distinct()
+    keys = bindings.select("binding_key").distinct().select(
+        "binding_key", regex_of(F.col("binding_key")).alias("regex"), pattern_token(F.col("binding_key")).alias("token"))
+    matched = (topics.select("topic", F.explode(topic_tokens(F.col("topic"))).alias("token")).join(keys, "token")
+               .where(F.rlike(F.concat(F.lit("."), F.col("topic")), F.col("regex"))).select("topic", "binding_key"))
+    queues = (matched.join(bindings.select("queue", "binding_key").distinct(), "binding_key")
+              .groupBy("topic", "queue").agg(F.count("*").cast("int").alias("matched")))
+    return msgs.join(queues, "topic").select("queue", "msg_id", "matched")
 
 
 def prefix_flag(messages: DataFrame, prefix: str = "ef") -> DataFrame:
