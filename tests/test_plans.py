@@ -31,3 +31,9 @@ def test_clock_filter_is_pushed_to_the_scan(spark, data_dir):
 def test_first_probes_limits_before_the_shuffle(spark, data_dir):
     plan = _plan(jobs.first_probes(spark, str(data_dir / "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_tick_jobs_scan_the_probes_once(spark, data_dir):
+    root = str(data_dir / "sf0.001")
+    for job in (jobs.sensor_latest_probe, jobs.snapshot_ticks_filled, jobs.sensor_occupancy):
+        assert _plan(job(spark, root)).count("FileScan parquet") == 1

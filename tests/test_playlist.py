@@ -60,6 +60,15 @@ def test_subscribe_delivers_once_per_queue(spark):
     assert got == [("q", "1", 2), ("q", "2", 3), ("q", "3", 2), ("q", "4", 1), ("r", "2", 1)]
 
 
+def test_subscribe_takes_any_number_of_bindings(spark):
+    log = msgs(spark, [("1", 1, "k7.a", "x"), ("2", 2, "k12000/b", "x"), ("3", 3, "other", "x"), ("4", 4, "k7", "x")])
+    many = spark.range(12_001).selectExpr("'q' AS queue", "concat('k', id, '.*') AS binding_key")
+    more = table(spark, "bindings", [("two", "*.*"), ("some", "*.#"), ("odd", "k7.a+"), ("odd", "k.")])
+    got = sorted(tuple(r) for r in routing.topic_subscribe(log, many.union(more)).collect())
+    assert got == [("q", "1", 1), ("q", "2", 1), ("some", "1", 1), ("some", "2", 1), ("some", "3", 1), ("some", "4", 1),
+                   ("two", "1", 1), ("two", "2", 1)]
+
+
 def test_prefix_flag(spark):
     log = msgs(spark, [("1", 1, "k", "ef0011, 02aa"), ("2", 2, "k", "02aa, ef0011"), ("3", 3, "k", ""),
                        ("4", 4, "k", "EF00"), ("5", 5, "k", b"ef\xff")])
