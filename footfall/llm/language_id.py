@@ -101,20 +101,21 @@ def train(x: np.ndarray, y: np.ndarray, languages: list[str], size: int = 16, ep
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
         per_language: int = 800) -> LanguageModel:
-    """Learn from about ``per_language`` rows of each labelled language, drawn by a hash of the id.
+    """Learn from about ``per_language`` rows of each labelled language, drawn by a hash of id and text.
 
     One task gets their subword counts, 32 KB a row, and returns the weights.
     Rows without a label or a letter teach nothing; without any other rows,
     all texts are unknown.
     """
     labelled = docs.select(F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text"),
-                           F.pmod(F.xxhash64(F.col(f"`{id_col}`")), F.lit(1 << 20)).alias("draw")).where("lang is not null")
+                           F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).alias("draw")).where("lang is not null")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     nothing = LanguageModel([], np.zeros((HASHES, 0), np.float32), 0.5)
     if not languages:
         return nothing
-    share = F.create_map(*(F.lit(v) for k, n in sizes.items() for v in (k, int((1 << 20) * min(1.0, per_language / n)))))
+    # All 64 bits of the hash count, so that a language of any size gets its rows.
+    last = F.create_map(*(F.lit(v) for k, n in sizes.items() for v in (k, (min(per_language, n) << 64) // n - (1 << 63) - 1)))
 
     @F.arrow_udf("binary")
     def counts(texts: pa.Array) -> pa.Array:
@@ -130,7 +131,7 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
             model = train(np.stack(x), np.array(y), languages)
             yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.least])], ["weights", "least"])
 
-    drawn = labelled.where(F.col("draw") < share[F.col("lang")]).select("draw", "lang", counts(as_bytes("text")).alias("x"))
+    drawn = labelled.where(F.col("draw") <= last[F.col("lang")]).select("draw", "lang", counts(as_bytes("text")).alias("x"))
     model = drawn.where("x is not null").repartition(1).sortWithinPartitions("draw", "lang", "x").mapInArrow(
         learn, "weights binary, least double").first()
     if model is None:

@@ -196,6 +196,16 @@ def test_language_of_held_out_documents(spark, data_dir, docs, empty):
     assert docs.select(language_id.language("text", language_id.fit(empty)).alias("p")).where("not p.rejected").count() == 0
 
 
+def test_language_with_very_many_documents_is_learned(spark):
+    # Texts made up for the test: one language has over a million documents for each row to draw.
+    rare = F.col("id") % 1_000_000 == 0
+    known = spark.range(30_000_000).select(
+        F.col("id").alias("doc_id"), F.when(rare, "de").otherwise("en").alias("lang"),
+        F.when(rare, "der Hund und die Katze").otherwise("the dog with this cat").alias("text"))
+    model = language_id.fit(known, per_language=20)
+    assert [model.predict(t)[0] for t in (b"the dog with this cat", b"der Hund und die Katze")] == ["en", "de"]
+
+
 def test_shards_are_contiguous_and_gapless(docs, empty):
     found = shards.balanced_shards(docs, 4).toPandas()
     assert len(found) == docs.count()
