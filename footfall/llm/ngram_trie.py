@@ -1,8 +1,7 @@
 """Language model scores from an n-gram trie in Elias-Fano levels that tasks map into memory.
 
 The first level holds all words of the training text with their counts.  The
-second holds, for each word, the words that follow it with quantised smoothed
-probabilities.  Each level is cut into shards by hash; frequent words have
+second holds, for each word, the words that follow it with their counts.  Each level is cut into shards by hash; frequent words have
 their successors in several shards.  Tasks build the shards from packed counts
 and write them to a folder that all executors share; scoring maps the shards
 and looks up the pairs of many documents at once.
@@ -34,8 +33,6 @@ SHARD_BYTES = 32 << 20
 SPREAD = 4
 #: Taken off each count and given to words that did not follow (absolute discounting).
 DISCOUNT = 0.75
-#: Probabilities are kept as log10 in steps of 1/STEPS down to -255/STEPS.
-STEPS = 32.0
 
 
 class EliasFano:
@@ -144,39 +141,64 @@ class Words:
         return np.where((self.keys[at] ^ keys) & ~mask == 0, at, -1)
 
 
+class Followers:
+    """Words that follow each entry of the level above: where each entry's range begins, the words, and their counts.
+
+    Counts are exact: one byte each, with those from 255 on in a table of their own.
+    """
+
+    def __init__(self, parts: dict[str, np.ndarray], name: str):
+        self.pointers = EliasFano({k: parts[f"{name}_{k}"] for k in ("low", "upper", "rank", "size")})
+        self.words, self.few, self.places, self.many = (parts[f"{name}_{k}"] for k in ("words", "few", "places", "many"))
+
+    @staticmethod
+    def build(name: str, first: np.ndarray, words: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+        places = np.flatnonzero(counts >= 255)
+        parts = EliasFano.encode(np.append(first, len(words)).astype(np.uint64), len(words).bit_length()) | {
+            "words": words.astype("<u4"), "few": np.minimum(counts, 255).astype(np.uint8), "places": places, "many": counts[places]}
+        return {f"{name}_{k}": v for k, v in parts.items()}
+
+    def sizes(self, entries: np.ndarray) -> np.ndarray:
+        """How many different words follow each entry."""
+        return self.pointers[entries + 1].astype(np.int64) - self.pointers[entries].astype(np.int64)
+
+    def find(self, entries: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Places of words after entries of the level above; -1 if they never followed, or for entry -1."""
+        each, where = np.unique(entries, return_inverse=True)
+        low, high = (np.where(each >= 0, self.pointers[np.maximum(each + k, 0)], 0).astype(np.int64)[where] for k in (0, 1))
+        at = lower_bound(low, high, lambda i: self.words[i] < words)
+        return np.where((at < high) & (self.words[np.minimum(at, len(self.words) - 1)] == words), at, -1)
+
+    def counts(self, places: np.ndarray) -> np.ndarray:
+        """How often the words at some places followed; 0 for place -1."""
+        found = np.where(places >= 0, self.few[places], 0).astype(np.int64)
+        many = np.flatnonzero(found == 255)
+        found[many] = self.many[np.searchsorted(self.places, places[many])]
+        return found
+
+
 class Successors:
-    """A shard of the second level: contexts, pointers to their successors, and quantised probabilities."""
+    """A shard of the second level: contexts, and the words that follow them."""
 
     def __init__(self, parts: dict[str, np.ndarray]):
-        names = ("low", "upper", "rank", "size")
-        self.contexts, self.pointers = (EliasFano({k: parts[f"{p}_{k}"] for k in names}) for p in ("context", "pointer"))
-        self.words, self.codes = parts["words"], parts["codes"]
+        self.contexts = EliasFano({k: parts[f"context_{k}"] for k in ("low", "upper", "rank", "size")})
+        self.pairs = Followers(parts, "pair")
 
     @staticmethod
-    def build(pairs: np.ndarray, counts: np.ndarray, context_counts) -> dict[str, np.ndarray]:
+    def build(pairs: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
         contexts, first = np.unique(pairs >> np.uint64(32), return_index=True)
-        sizes = np.diff(np.append(first, len(pairs)))
-        share = (counts - DISCOUNT) / np.repeat(context_counts(contexts << np.uint64(32)), sizes)
-        codes = np.clip(np.round(-np.log10(np.clip(share, 1e-300, 1)) * STEPS), 0, 255).astype(np.uint8)
-        ends = np.append(first, len(pairs)).astype(np.uint64)
-        coded = {"context": EliasFano.encode(contexts, 32), "pointer": EliasFano.encode(ends, int(len(pairs)).bit_length())}
-        return {f"{p}_{k}": v for p, parts in coded.items() for k, v in parts.items()} | {
-            "words": (pairs & LOWER).astype("<u4"), "codes": codes}
+        return {f"context_{k}": v for k, v in EliasFano.encode(contexts, 32).items()} | Followers.build("pair", first, pairs & LOWER, counts)
 
     def sizes(self) -> tuple[np.ndarray, np.ndarray]:
         """All contexts, and how many successors each has."""
-        return self.contexts[np.arange(self.contexts.n)], np.diff(self.pointers[np.arange(self.pointers.n)].astype(np.int64))
+        every = np.arange(self.contexts.n)
+        return self.contexts[every], self.pairs.sizes(every)
 
-    def share(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The smoothed share of each word among a context's successors; 0 if it never followed."""
-        each, where = np.unique(contexts, return_inverse=True)
+    def find(self, pairs: np.ndarray) -> np.ndarray:
+        """Places of pairs, -1 for those that never occurred."""
+        each, where = np.unique(pairs >> np.uint64(32), return_inverse=True)
         place = np.minimum(self.contexts.successor(each), self.contexts.n - 1)
-        known = self.contexts[place] == each
-        low = np.where(known, self.pointers[place], 0).astype(np.int64)[where]
-        high = np.where(known, self.pointers[place + 1], 0).astype(np.int64)[where]
-        at = lower_bound(low, high, lambda i: self.words[i] < words)
-        inside = np.minimum(at, len(self.words) - 1)
-        return np.where((at < high) & (self.words[inside] == words), 10.0 ** (self.codes[inside] / -STEPS), 0.0)
+        return self.pairs.find(np.where(self.contexts[place] == each, place, -1)[where], (pairs & LOWER).astype("<u4"))
 
 
 class Model(NamedTuple):
@@ -268,9 +290,7 @@ def build(docs: DataFrame, folder: str, text_col: str = "text") -> Model:
 
     def successors(table: pa.Table) -> pa.Table:
         shard, pairs, counts = _joined(table)
-        first = level(Words, folder, f"words-{shard // SPREAD}")
-        parts = Successors.build(pairs, counts, lambda contexts: first.counts[first.find(contexts, LOWER)])
-        write_level(folder, f"successors-{shard}", parts)
+        write_level(folder, f"successors-{shard}", Successors.build(pairs, counts))
         return pa.table({"types": [len(pairs)], "tokens": [shard]})
 
     one = _packed_counts(texts, lambda tokens, before: (tokens, tokens % np.uint64(shards)), shards)
@@ -309,16 +329,18 @@ def _score(texts: list[list[bytes]], model: Model) -> dict[str, np.ndarray]:
     count, context = counts[where[:-1]], np.roll(where[:-1], 1)
     context[starts] = where[-1]
     pairs, shard = _pairs(tokens, before, model.shards)
-    seen, order = np.zeros(len(tokens)), np.argsort(shard, kind="stable")
+    together, order = np.zeros(len(tokens), np.int64), np.argsort(shard, kind="stable")
     edges = np.searchsorted(shard[order], np.arange(model.shards * SPREAD + 1, dtype=np.uint64))
     for s, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
         if b > a and (found := level(Successors, model.folder, f"successors-{s}")):
             at = order[a:b]
-            seen[at] = found.share(pairs[at] >> np.uint64(32), (pairs[at] & LOWER).astype("<u4"))
+            together[at] = found.pairs.counts(found.find(pairs[at]))
     total, types = max(model.tokens, 1), model.types
     single = (np.maximum(count - DISCOUNT, 0) + (DISCOUNT * types or total) / (types + 1)) / total
     left = np.where(different > 0, DISCOUNT * different / np.maximum(counts, 1), 1.0)[context]
-    score = np.log10(seen + left * single)
+    # A rare word whose hash is cut to that of another one shares its successors, but not its count.
+    seen = np.maximum(np.minimum(together, counts[context]) - DISCOUNT, 0) / np.maximum(counts[context], 1)
+    score = np.log10(np.minimum(seen + left * single, 1))
     base = np.log10((count + 1) / (model.tokens + types + 1))
     return {"n_tokens": sizes, "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
             "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(score, starts)}

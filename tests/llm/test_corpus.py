@@ -185,6 +185,20 @@ def test_trie_scores(docs, empty):
     assert all(r.s.n_known == 0 for r in docs.select(ngram_trie.scores("text", nothing).alias("s")).collect())
 
 
+def test_rare_pair_after_a_very_frequent_word_keeps_its_share(spark):
+    # Texts made up for the test: "the" occurs 30 million times, once before "end".
+    docs = spark.range(3000).select(F.concat(F.repeat(F.lit("the "), F.lit(10_000)), F.when(F.col("id") == 7, "end").otherwise("")).alias("text"))
+    model = ngram_trie.build(docs, tempfile.mkdtemp(prefix="footfall-test-"))
+    pair, alone = (r.s.score for r in spark.createDataFrame([("the end",), ("the",)], "text string").select(
+        ngram_trie.scores("text", model).alias("s")).collect())
+    the, last, total = 30_000_000, 3000, 30_003_001
+    single = (0.25 + 0.75 * 3 / 4) / total
+    share = 0.25 / the + 0.75 * 3 / the * single
+    stop = (last - 1 - 0.75) / the + 0.75 * 3 / the * (last - 0.75 + 0.75 * 3 / 4) / total
+    after_end = 0.25 + 0.75 * (last - 0.75 + 0.75 * 3 / 4) / total
+    assert pair - alone == pytest.approx(math.log10(share * after_end / stop), abs=1e-6)
+
+
 def test_language_of_held_out_documents(spark, data_dir, docs, empty):
     known = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     aside = F.col("doc_id") % 4 == 0
