@@ -1,10 +1,13 @@
 """Language model scores from an n-gram trie in Elias-Fano levels that tasks map into memory.
 
 The first level holds all words of the training text with their counts.  The
-second holds, for each word, the words that follow it with their counts.  Each level is cut into shards by hash; frequent words have
-their successors in several shards.  Tasks build the shards from packed counts
-and write them to a folder that all executors share; scoring maps the shards
-and looks up the pairs of many documents at once.
+second holds, for each word, the words that follow it with their counts, and
+the third the same for each pair.  A word that never followed a pair is scored
+by the word before it, and then by itself.  Each level is cut into shards by
+hash; the successors of one word are spread over as many shards as the first
+level has.  Tasks build the shards from packed counts and write them to a
+folder that all executors share; scoring maps the shards and looks up the
+words of many documents at once.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,9 +31,7 @@ START, END = np.uint64(0x5BD1E9955BD1E995), np.uint64(0x1B873593CC9E2D51)
 LOWER = np.uint64(0xFFFFFFFF)
 #: Bytes of text whose words a task counts or looks up at once, and of training text in a shard.
 CHUNK_BYTES = 6 << 20
-SHARD_BYTES = 32 << 20
-#: Shards over which the successors of one word are spread.
-SPREAD = 4
+SHARD_BYTES = 16 << 20
 #: Taken off each count and given to words that did not follow (absolute discounting).
 DISCOUNT = 0.75
 
@@ -41,7 +42,8 @@ class EliasFano:
     @staticmethod
     def encode(numbers: np.ndarray, top_bits: int) -> dict[str, np.ndarray]:
         n = max(1, len(numbers))
-        low = min(7, max(0, (top_bits - int(np.log2(n))) // 8))
+        # The number of low bytes that takes the least room; the unary part and its rank have a bit for each entry and each step.
+        low = min(range(8), key=lambda b: b * n + ((1 << max(0, top_bits - 8 * b)) + n) // 4)
         high = (numbers >> np.uint64(8 * low)).astype(np.int64)
         ones = high + np.arange(len(numbers))
         bits = np.zeros((max(1 << max(0, top_bits - 8 * low), int(high[-1]) + 1 if len(high) else 1) + len(numbers)) // 64 * 64 + 64, np.uint8)
@@ -178,16 +180,20 @@ class Followers:
 
 
 class Successors:
-    """A shard of the second level: contexts, and the words that follow them."""
+    """A shard of the second and third level: contexts, the words that follow them, and the words that follow those pairs."""
 
     def __init__(self, parts: dict[str, np.ndarray]):
         self.contexts = EliasFano({k: parts[f"context_{k}"] for k in ("low", "upper", "rank", "size")})
-        self.pairs = Followers(parts, "pair")
+        self.pairs, self.triples = Followers(parts, "pair"), Followers(parts, "triple")
 
     @staticmethod
-    def build(pairs: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-        contexts, first = np.unique(pairs >> np.uint64(32), return_index=True)
-        return {f"context_{k}": v for k, v in EliasFano.encode(contexts, 32).items()} | Followers.build("pair", first, pairs & LOWER, counts)
+    def build(pairs: np.ndarray, after: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+        """From sorted pairs, the word after each, and how often all three came together."""
+        start = _starts(pairs)
+        each = pairs[start]
+        context = _starts(each >> np.uint64(32))
+        return {f"context_{k}": v for k, v in EliasFano.encode(each[context] >> np.uint64(32), 32).items()} | Followers.build(
+            "pair", context, each & LOWER, np.add.reduceat(counts, start)) | Followers.build("triple", start, after, counts)
 
     def sizes(self) -> tuple[np.ndarray, np.ndarray]:
         """All contexts, and how many successors each has."""
@@ -223,53 +229,75 @@ def _chunks(texts: pa.Array) -> Iterator[list[list[bytes]]]:
         yield held
 
 
-def _tokens(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of some texts, the token before each, and each text's number of tokens."""
+def _tokens(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of some texts, the token before and after each, and each text's number of tokens."""
     sizes = np.array([len(t) + 1 for t in texts], np.int64)
     ends = np.cumsum(sizes) - 1
     tokens = np.empty(int(sizes.sum()), np.uint64)
     inner = np.ones(len(tokens), bool)
     inner[ends] = False
     tokens[inner], tokens[ends] = word_hashes(chain.from_iterable(texts)), END
-    before = np.roll(tokens, 1)
-    before[ends - sizes + 1] = START
-    return tokens, before, sizes
+    before, after = np.roll(tokens, 1), np.roll(tokens, -1)
+    before[ends - sizes + 1] = after[ends] = START
+    return tokens, before, after, sizes
 
 
 def _pairs(tokens: np.ndarray, before: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """Each pair in 64 bits, and its shard; a context's shard of the first level can be told from it."""
-    spread = np.uint64(SPREAD)
-    return (before & ~LOWER) | (tokens >> np.uint64(32)), (before % np.uint64(shards)) * spread + tokens % spread
+    n = np.uint64(shards)
+    return (before & ~LOWER) | (tokens >> np.uint64(32)), (before % n) * n + tokens % n
+
+
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    first = _starts(keys)
     return keys[first], np.add.reduceat(counts[order], first, dtype=counts.dtype) if len(first) else counts[:0]
 
 
-def _packed_counts(texts: DataFrame, keys_of, shards: int) -> DataFrame:
-    """Counts of keys as (shard, keys, counts), one row for each chunk of text and shard."""
+def _summed_triples(pairs: np.ndarray, after: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    each, where = np.unique(pairs, return_inverse=True)
+    keys, counts = _summed(where.astype(np.uint64) << np.uint64(32) | after, counts)
+    return each[keys >> np.uint64(32)], (keys & LOWER).astype("<u4"), counts
+
+
+def _packed_counts(texts: DataFrame, shards: int, triples: bool) -> DataFrame:
+    """Counts of words or triples as (shard, keys, after, counts), one row for each chunk of text and shard.
+
+    Keys are sorted and stored byte by byte, the first bytes of all keys
+    together, since these compress well.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in _chunks(batch.column(0)):
-                keys, shard = keys_of(*_tokens(chunk)[:2])
+                keys, before, after, _ = _tokens(chunk)
+                keys, shard = _pairs(keys, before, shards) if triples else (keys, keys % np.uint64(shards))
                 order = np.argsort(shard, kind="stable")
-                edges = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
-                rows = [(s, *_summed(keys[order[a:b]], np.ones(b - a, "<u4")))
-                        for s, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
-                yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1].tobytes() for r in rows], pa.binary()),
-                                                  pa.array([r[2].tobytes() for r in rows], pa.binary())], ["shard", "keys", "counts"])
+                keys, after, shard = keys[order], after[order] >> np.uint64(32), shard[order]
+                rows = []
+                for a, b in pairwise([*_starts(shard), len(shard)]):
+                    one = np.ones(b - a, "<u4")
+                    found, *rest = _summed_triples(keys[a:b], after[a:b], one) if triples else _summed(keys[a:b], one)
+                    rows.append((int(shard[a]), found.view(np.uint8).reshape(-1, 8).T.tobytes(),
+                                 rest[0].tobytes() if triples else b"", rest[-1].tobytes()))
+                kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
+                                                 ["shard", "keys", "after", "counts"])
 
-    return texts.mapInArrow(count, "shard int, keys binary, counts binary")
+    return texts.mapInArrow(count, "shard int, keys binary, after binary, counts binary")
 
 
-def _joined(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
-    keys = np.concatenate([np.frombuffer(x.as_py(), "<u8") for x in table["keys"]])
-    counts = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table["counts"]]).astype(np.int64)
-    return table["shard"][0].as_py(), *_summed(keys, counts)
+def _joined(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The shard, and its keys, words after them (none for single words) and counts from all chunks."""
+    keys = np.concatenate([np.frombuffer(x.as_py(), np.uint8).reshape(8, -1).T.copy().view("<u8")[:, 0] for x in table["keys"]])
+    after, counts = (np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table[c]]) for c in ("after", "counts"))
+    return table["shard"][0].as_py(), keys, after, counts.astype(np.int64)
 
 
 def build(docs: DataFrame, folder: str, text_col: str = "text") -> Model:
@@ -279,30 +307,32 @@ def build(docs: DataFrame, folder: str, text_col: str = "text") -> Model:
     """
     texts = docs.select(as_bytes(F.col(f"`{text_col}`")).alias("text"))
     size, n_texts = docs.agg(F.coalesce(F.sum(F.octet_length(F.col(f"`{text_col}`"))), F.lit(0)), F.count("*")).first()
-    shards = max(1, -(-size // (SHARD_BYTES * SPREAD)))
+    shards = max(1, int(np.ceil(np.sqrt(size / SHARD_BYTES))))
     summary = "types long, tokens long"
 
     def words(table: pa.Table) -> pa.Table:
-        shard, keys, counts = _joined(table)
+        shard, keys, _, counts = _joined(table)
+        keys, counts = _summed(keys, counts)
         with_start = (np.append(keys, START), np.append(counts, n_texts)) if int(START) % shards == shard else (keys, counts)
         write_level(folder, f"words-{shard}", Words.build(*_summed(*with_start)))
         return pa.table({"types": [len(keys)], "tokens": [int(counts.sum())]})
 
     def successors(table: pa.Table) -> pa.Table:
-        shard, pairs, counts = _joined(table)
-        write_level(folder, f"successors-{shard}", Successors.build(pairs, counts))
+        shard, *triples = _joined(table)
+        pairs, after, counts = _summed_triples(*triples)
+        write_level(folder, f"successors-{shard}", Successors.build(pairs, after, counts))
         return pa.table({"types": [len(pairs)], "tokens": [shard]})
 
-    one = _packed_counts(texts, lambda tokens, before: (tokens, tokens % np.uint64(shards)), shards)
+    one = _packed_counts(texts, shards, triples=False)
     made = one.groupBy("shard").applyInArrow(words, summary).collect()  # one row for each shard
-    two = _packed_counts(texts, lambda tokens, before: _pairs(tokens, before, shards), shards * SPREAD)
-    two.groupBy("shard").applyInArrow(successors, summary).collect()
+    more = _packed_counts(texts, shards, triples=True)
+    more.groupBy("shard").applyInArrow(successors, summary).collect()
 
     def followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(b.column(0).to_pylist() for b in batches):
             first = level(Words, folder, f"words-{shard}")
             each = np.zeros(first.keys.n if first else 0, np.int64)
-            for k in range(shard * SPREAD, (shard + 1) * SPREAD):
+            for k in range(shard * shards, (shard + 1) * shards):
                 if second := level(Successors, folder, f"successors-{k}"):
                     contexts, sizes = second.sizes()
                     each[first.find(contexts << np.uint64(32), LOWER)] += sizes
@@ -314,7 +344,7 @@ def build(docs: DataFrame, folder: str, text_col: str = "text") -> Model:
 
 
 def _score(texts: list[list[bytes]], model: Model) -> dict[str, np.ndarray]:
-    tokens, before, sizes = _tokens(texts)
+    tokens, before, after, sizes = _tokens(texts)
     starts = np.cumsum(sizes) - sizes
     words, where = np.unique(np.append(tokens, START), return_inverse=True)
     counts, different = np.zeros((2, len(words)), np.int64)
@@ -329,18 +359,25 @@ def _score(texts: list[list[bytes]], model: Model) -> dict[str, np.ndarray]:
     count, context = counts[where[:-1]], np.roll(where[:-1], 1)
     context[starts] = where[-1]
     pairs, shard = _pairs(tokens, before, model.shards)
-    together, order = np.zeros(len(tokens), np.int64), np.argsort(shard, kind="stable")
-    edges = np.searchsorted(shard[order], np.arange(model.shards * SPREAD + 1, dtype=np.uint64))
-    for s, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-        if b > a and (found := level(Successors, model.folder, f"successors-{s}")):
-            at = order[a:b]
-            together[at] = found.pairs.counts(found.find(pairs[at]))
+    # How often each token came after the one before, how many different words followed the two, and how often the next one did.
+    together, variety, followed = np.zeros((3, len(tokens)), np.int64)
+    order = np.argsort(shard, kind="stable")
+    for a, b in pairwise([*_starts(shard[order]), len(order)]):
+        at = order[a:b]
+        if found := level(Successors, model.folder, f"successors-{shard[at[0]]}"):
+            place = found.find(pairs[at])
+            at, place = at[place >= 0], place[place >= 0]
+            together[at], variety[at] = found.pairs.counts(place), found.triples.sizes(place)
+            followed[at] = found.triples.counts(found.triples.find(place, (after[at] >> np.uint64(32)).astype("<u4")))
     total, types = max(model.tokens, 1), model.types
     single = (np.maximum(count - DISCOUNT, 0) + (DISCOUNT * types or total) / (types + 1)) / total
     left = np.where(different > 0, DISCOUNT * different / np.maximum(counts, 1), 1.0)[context]
     # A rare word whose hash is cut to that of another one shares its successors, but not its count.
     seen = np.maximum(np.minimum(together, counts[context]) - DISCOUNT, 0) / np.maximum(counts[context], 1)
-    score = np.log10(np.minimum(seen + left * single, 1))
+    chance = np.minimum(seen + left * single, 1)
+    known = np.flatnonzero((together > 0) & (tokens != END))  # pairs with a token after them
+    chance[known + 1] = (np.maximum(followed[known] - DISCOUNT, 0) + DISCOUNT * variety[known] * chance[known + 1]) / together[known]
+    score = np.log10(chance)
     base = np.log10((count + 1) / (model.tokens + types + 1))
     return {"n_tokens": sizes, "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
             "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(score, starts)}

@@ -170,17 +170,29 @@ def test_elias_fano_finds_every_number():
         assert (sequence.successor(queries) == np.searchsorted(x, queries)).all()
 
 
-def test_trie_scores(docs, empty):
-    folder = tempfile.mkdtemp(prefix="footfall-test-")
-    model = ngram_trie.build(docs, folder)
-    words = {i: [*WORD.findall(lowered(r.text)), None] for i, r in enumerate(docs.collect())}
-    counts = collections.Counter(w for ws in words.values() for w in ws)
-    assert (model.tokens, model.types) == (sum(counts.values()), len(counts))
-    for ws, r in zip(words.values(), docs.select(ngram_trie.scores("text", model).alias("s")).collect(), strict=True):
-        base = sum(math.log10((counts[w] + 1) / (model.tokens + model.types + 1)) for w in ws)
-        assert r.s.n_tokens == r.s.n_known == len(ws)
-        assert r.s.base_score == pytest.approx(base)
-        assert r.s.score <= 0
+@pytest.mark.parametrize("shard_bytes", [1 << 24, 1 << 14])
+def test_trie_scores(docs, empty, monkeypatch, shard_bytes):
+    monkeypatch.setattr(ngram_trie, "SHARD_BYTES", shard_bytes)
+    model = ngram_trie.build(docs.where("doc_id is null or doc_id != 5"), tempfile.mkdtemp(prefix="footfall-test-"))
+    rows = docs.select("doc_id", "text", ngram_trie.scores("text", model).alias("s")).collect()
+    words = [["<s>", *WORD.findall(lowered(r.text)), None] for r in rows]
+    learned = [ws for ws, r in zip(words, rows, strict=True) if r.doc_id != 5]
+    counts = collections.Counter(tuple(ws[i : i + n]) for ws in learned for n in (1, 2, 3) for i in range(len(ws) - n + 1))
+    different = collections.Counter(k[:-1] for k in counts)
+    total, types = sum(len(ws) - 1 for ws in learned), different[()] - 1
+    assert (model.tokens, model.types) == (total, types)
+
+    def chance(word, before):
+        if not before:
+            return (max(counts[word,] - 0.75, 0) + 0.75 * types / (types + 1)) / total
+        less = chance(word, before[1:])
+        return (max(counts[*before, word] - 0.75, 0) + 0.75 * different[before] * less) / counts[before] if counts[before] else less
+
+    for ws, r in zip(words, rows, strict=True):
+        assert r.s.n_tokens == len(ws) - 1
+        assert r.s.n_known == sum(counts[w,] > 0 for w in ws[1:])
+        assert r.s.base_score == pytest.approx(sum(math.log10((counts[w,] + 1) / (total + types + 1)) for w in ws[1:]))
+        assert r.s.score == pytest.approx(sum(math.log10(chance(ws[i], tuple(ws[max(0, i - 2) : i]))) for i in range(1, len(ws))))
     nothing = ngram_trie.build(empty, tempfile.mkdtemp(prefix="footfall-test-"))
     assert all(r.s.n_known == 0 for r in docs.select(ngram_trie.scores("text", nothing).alias("s")).collect())
 
@@ -196,7 +208,8 @@ def test_rare_pair_after_a_very_frequent_word_keeps_its_share(spark):
     share = 0.25 / the + 0.75 * 3 / the * single
     stop = (last - 1 - 0.75) / the + 0.75 * 3 / the * (last - 0.75 + 0.75 * 3 / 4) / total
     after_end = 0.25 + 0.75 * (last - 0.75 + 0.75 * 3 / 4) / total
-    assert pair - alone == pytest.approx(math.log10(share * after_end / stop), abs=1e-6)
+    # No text starts with "the end" or ends after one word, so both fall back to pairs alike; "the end" was always the end.
+    assert pair - alone == pytest.approx(math.log10(share * (0.25 + 0.75 * after_end) / stop), abs=1e-6)
 
 
 def test_language_of_held_out_documents(spark, data_dir, docs, empty):
