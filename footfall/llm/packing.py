@@ -8,40 +8,45 @@ from pyspark.sql import functions as F
 
 from footfall.llm.prefix import running_sums
 
-#: Lengths that one cell of the histogram may join, as a part of the length.
-FINENESS = 64
 #: Documents of a bucket that are numbered together.
 BLOCK_ROWS = 1 << 12
 
 
-def length_cell(n: Column) -> Column:
-    """Number of the histogram cell of a length: one length each up to 2 * FINENESS, then 1/FINENESS wide."""
-    power = F.greatest(F.floor(F.log2(F.greatest(n, F.lit(1)))) - int(np.log2(FINENESS)), F.lit(0))
-    return (power * FINENESS + F.floor(n / F.pow(F.lit(2.0), power))).cast("long")
-
-
-def best_buckets(longest: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
+def best_buckets(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """Upper lengths of at most ``buckets`` buckets that leave the least padding.
 
-    Cells come in ascending order with their longest length and their number
-    of documents.  best[j] is the padded size of the first j cells; each round
-    allows one more bucket.
+    Distinct lengths come in ascending order with their number of documents.
+    best[j] is the padded size of the first j lengths; each round allows one
+    more bucket.  The longer the last length of a bucket, the later its best
+    start, so the starts of every second length bound those between them.
     """
     before = np.concatenate([[0], np.cumsum(counts)]).astype(float)
-    cells = len(counts)
-    size = np.where(np.tri(cells + 1, cells, -1, bool)[:, :], np.inf, 0.0)  # a bucket from cell i to cell j, i <= j
-    size = size + (before[None, 1:] - before[:, None]) * longest[None, :]
-    best, cuts = np.concatenate([[0.0], np.full(cells, np.inf)]), []
-    for _ in range(min(buckets, cells)):
-        whole = best[:, None] + size
-        start = whole.argmin(0)
-        best = np.concatenate([[0.0], whole[start, np.arange(cells)]])
+    n = len(counts)
+    best, cuts = np.concatenate([[0.0], np.full(n, np.inf)]), []
+    for _ in range(min(buckets, n)):
+        start, size = np.full(n + 2, n - 1), np.full(n + 1, np.inf)  # by the number of lengths so far
+        start[0] = size[0] = 0
+        step = 1 << n.bit_length()
+        while step > 1:
+            step //= 2
+            ends = np.arange(step, n + 1, 2 * step)
+            low = start[ends - step]
+            high = np.minimum(start[np.minimum(ends + step, n + 1)], ends - 1)
+            sizes = high - low + 1
+            first = np.cumsum(sizes) - sizes
+            each = np.repeat(np.arange(len(ends)), sizes)
+            tried = np.arange(len(each)) - first[each] + low[each]
+            whole = best[tried] + (before[ends[each]] - before[tried]) * lengths[ends[each] - 1]
+            size[ends] = np.minimum.reduceat(whole, first)
+            hits = np.flatnonzero(whole == size[ends][each])
+            start[ends] = tried[hits[np.searchsorted(hits, first)]]
+        best = size
         cuts.append(start)
-    edges, j = [], cells
+    edges, j = [], n
     for start in reversed(cuts):
         if j:
-            edges.append(int(longest[j - 1]))
-            j = int(start[j - 1])
+            edges.append(int(lengths[j - 1]))
+            j = int(start[j])
     return edges[::-1]
 
 
@@ -50,7 +55,7 @@ def packed(rows: DataFrame, id_col: str = "doc_id", length_col: str = "n_tokens"
     """Put every row into a length bucket and a batch of it: adds bucket, padded_length, batch and slot.
 
     ``rows`` should be narrow: it is written to the checkpoint folder once.
-    Dynamic programming over the histogram of all lengths chooses the buckets.
+    Dynamic programming over the counts of all distinct lengths chooses the buckets.
     Rows of a bucket are padded to padded_length; a batch takes as many as
     ``budget`` tokens allow.  A longer row makes a batch by itself.  A null
     length counts as 0.  Batches count from 0 in each bucket, mix the rows in
@@ -58,9 +63,8 @@ def packed(rows: DataFrame, id_col: str = "doc_id", length_col: str = "n_tokens"
     """
     rows = rows.checkpoint()
     n = F.coalesce(F.col(length_col), F.lit(0)).cast("long")
-    cells = rows.groupBy(length_cell(n).alias("cell")).agg(F.max(n).alias("longest"), F.count("*").alias("n"))
-    table = cells.orderBy("cell").toPandas()  # at most FINENESS rows for each doubling of the length
-    edges = best_buckets(table.longest.to_numpy(), table.n.to_numpy(), buckets) or [0]
+    table = rows.groupBy(n.alias("length")).agg(F.count("*").alias("n")).orderBy("length").toPandas()  # one row for each distinct length
+    edges = best_buckets(table.length.to_numpy(), table.n.to_numpy(), buckets) or [0]
     blocks = max(1, int(table.n.sum()) // BLOCK_ROWS)
     bucket = sum((F.when(n > e, 1).otherwise(0) for e in edges[:-1]), F.lit(0))
     mixed = F.xxhash64(F.col(f"`{id_col}`"))

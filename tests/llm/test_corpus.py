@@ -255,6 +255,11 @@ def test_buckets_have_the_least_padding(spark):
         assert padded(edges) == min(map(padded, options))
 
 
+def test_buckets_end_at_exact_lengths(spark):
+    rows = spark.range(300).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 9, 1007).otherwise(1000).alias("n_tokens"))
+    assert packing.packed(rows, buckets=2).where("padded_length != n_tokens").count() == 0
+
+
 def test_batches_fill_their_budget(spark, empty):
     rows = spark.range(5000).select(F.col("id").alias("doc_id"), (F.col("id") * 7 % 400).alias("n_tokens"))
     found = packing.packed(rows, buckets=5, budget=2000).toPandas()
