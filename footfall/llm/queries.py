@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import chat, decontaminate, language_id, ngram_trie, packing, quality, shards, simhash, tokens
+from footfall.llm import (chat, decontaminate, language_id, manifest, minhash, ngram_trie, packing, quality, resample, shards,
+                          simhash, tokens)
 from footfall.streaming.workspace import new_run
 
 #: Vocabulary whose ids the token files and batches count, and the id that ends a document.
@@ -93,3 +94,21 @@ def training_batches(spark: SparkSession, root: str) -> DataFrame:
 def batches(docs: DataFrame) -> DataFrame:
     counted = tokens.token_count("text", tokens.tokenizer_file(VOCABULARY))
     return packing.packed(docs.select("doc_id", counted.alias("n_tokens")))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Hash tree over all documents by source, checked against copies of half of them that lost their line ends."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaf = manifest.row_digest(*fields, "text")
+    candidate = F.when(id_remainder(2) == 0, manifest.row_digest(*fields, F.translate("text", "\n", ""))).otherwise(leaf)
+    return manifest.manifest(documents(spark, root), F.col("source"), F.col("doc_id"), leaf, candidate, "doc_id")
+
+
+def benchmark_like(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark, and the tenth that is drawn."""
+    return resample.resampled(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their five-word shingles."""
+    return minhash.near_duplicates(documents(spark, root), shingle=5, percent=85)
