@@ -42,9 +42,14 @@ def resolved_sightings(parsed: DataFrame, reg: Registry) -> DataFrame:
                     "user_id", "location_id"))
 
 
-def visits(resolved: DataFrame) -> DataFrame:
+def stamped_visits(resolved: DataFrame) -> DataFrame:
+    """Sightings that resolve, with the time of their message and that time cut to the second (created)."""
     return (resolved.where(F.col("user_id").isNotNull() & F.col("location_id").isNotNull())
-            .select("msg_id", "position", F.date_trunc("second", "ts").alias("created"), "location_id", "user_id"))
+            .withColumn("created", F.date_trunc("second", "ts")))
+
+
+def visits(resolved: DataFrame) -> DataFrame:
+    return stamped_visits(resolved).select("msg_id", "position", "created", "location_id", "user_id")
 
 
 def sighting_rejects(parsed: DataFrame, resolved: DataFrame) -> DataFrame:

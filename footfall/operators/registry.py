@@ -11,9 +11,10 @@ table and are broadcast explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall import config
 from footfall.sources.tables import Registry
 
 
@@ -34,6 +35,31 @@ def device_types(devices: DataFrame, persons: DataFrame, person_types: DataFrame
     )
 
 
+def type_periods(registrations: DataFrame, persons: DataFrame, person_types: DataFrame) -> DataFrame:
+    """(mac, type_name, since, until): the type of each address over time.
+
+    ``registrations`` (mac, person_id, registered_at) take effect at
+    registered_at.  From then on the lowest person_id so far that joins
+    persons and person_types counts; the last period has no end.
+    """
+    types = F.broadcast(person_types.select("type_id", "type_name"))
+    changes = (registrations.where(F.col("registered_at").isNotNull())
+               .join(persons.select("person_id", "type_id"), "person_id").join(types, "type_id")
+               .groupBy("mac", "registered_at").agg(F.min(F.struct("person_id", "type_name")).alias("person")))
+    by_time = Window.partitionBy("mac").orderBy("registered_at")
+    return changes.select("mac", F.min("person").over(by_time)["type_name"].alias("type_name"),
+                          F.col("registered_at").alias("since"), F.lead("registered_at").over(by_time).alias("until"))
+
+
+def label_types_as_of(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """Attach to rows (mac, ts) the type that the address had at ``ts``; ``unknown`` before its first registration."""
+    p = periods.withColumnRenamed("mac", "registered_mac")
+    then = (F.col("ts") >= F.col("since")) & (F.col("until").isNull() | (F.col("ts") < F.col("until")))
+    return (rows.join(p, (F.col("mac") == F.col("registered_mac")) & then, "left")
+            .withColumn("type_name", F.coalesce(F.col("type_name"), F.lit(config.UNKNOWN_TYPE)))
+            .drop("registered_mac", "since", "until"))
+
+
 def device_owners(devices: DataFrame, persons: DataFrame) -> DataFrame:
     """(mac, person_id, owner_id): the lowest person_id that joins persons, with its owner."""
     return (

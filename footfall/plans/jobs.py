@@ -167,7 +167,8 @@ def registry_quality(spark: SparkSession, root: str) -> DataFrame:
 
 # --- history --------------------------------------------------------------
 
-def _history_parts(spark: SparkSession, root: str, start=None, end=None):
+def history_parts(spark: SparkSession, root: str, start=None, end=None) -> tuple[DataFrame, DataFrame]:
+    """Parsed history messages stamped in [start, end), and their sightings with what they resolve to."""
     ingested = ingested_log(spark, root)
     if start is not None:
         ingested = ingested.where(F.col("ts") >= F.lit(start).cast("timestamp"))
@@ -180,12 +181,12 @@ def _history_parts(spark: SparkSession, root: str, start=None, end=None):
 
 def visit_history(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Visits (msg_id, position, created, location_id, user_id) from history messages in [start, end)."""
-    _, resolved = _history_parts(spark, root, start, end)
+    _, resolved = history_parts(spark, root, start, end)
     return history.visits(resolved)
 
 
 def sighting_rejects(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    parsed, resolved = _history_parts(spark, root, start, end)
+    parsed, resolved = history_parts(spark, root, start, end)
     return history.sighting_rejects(parsed, resolved)
 
 

@@ -18,13 +18,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.timing import utc_day
 from footfall.operators import activity, frames, history
 from footfall.plans import jobs
-from footfall.sources.tables import read_registry, read_table
+from footfall.sources.tables import read_table
 from footfall.streaming.workspace import checkpoint_root
 
 
@@ -57,7 +57,7 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
     """
     parts = partition_by or []
     if exists(spark, path):
-        existing = spark.read.parquet(path)
+        existing = spark.read.schema(df.schema).parquet(path)
         if parts:
             touched = df.select(*parts).distinct()
             existing = existing.join(touched, parts, "left_semi")
@@ -77,20 +77,32 @@ def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partiti
 
 
 def replace_period(spark: SparkSession, df: DataFrame, path: str, time_col: str, start, end,
-                   day_col: str = "day") -> None:
-    """Replace the rows of [start, end) in a table partitioned by ``day_col``.
+                   day_col: str = "day", only: Column | None = None) -> None:
+    """Replace the rows of [start, end) in a table partitioned by the day of ``time_col``.
 
     ``df`` holds the period's new rows.  Rows of the touched days outside the
-    period are kept; other days are not touched.
+    period, or for which ``only`` does not hold, are kept; other days are not
+    touched.  A day that loses its last row becomes empty.
     """
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     new = df.withColumn(day_col, utc_day(time_col))
-    if exists(spark, path):
-        days = spark.range(1).select(F.explode(F.sequence(utc_day(lo), utc_day(hi))).alias(day_col))
-        old = (spark.read.parquet(path).join(days, day_col, "left_semi")
-               .where((F.col(time_col) < lo) | (F.col(time_col) >= hi)))
-        new = old.unionByName(new.select(*old.columns))
-    _overwrite_partitions(spark, new, path, [day_col])
+    if not exists(spark, path):
+        _overwrite_partitions(spark, new, path, [day_col])
+        return
+    table = spark.read.schema(new.schema).parquet(path)
+    first, last = spark.range(1).select(utc_day(lo), utc_day(hi)).first()
+    touched = table.where(F.col(day_col).between(first, last))
+    replaced = (F.col(time_col) >= lo) & (F.col(time_col) < hi)
+    if only is not None:
+        replaced &= only
+    staging = _staging(spark)
+    touched.where(~replaced).unionByName(new.select(*table.columns)).write.partitionBy(day_col).parquet(staging)
+    staged = spark.read.schema(table.schema).parquet(staging)
+    emptied = touched.select(day_col).distinct().join(staged.select(day_col).distinct(), day_col, "left_anti").collect()
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path))
+    for (day,) in emptied:  # at most one for each day of the period
+        staged.drop(day_col).limit(0).write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
+    _remove_staging(spark, staging)
 
 
 def upsert_latest(spark: SparkSession, df: DataFrame, path: str, keys: list[str], order_col: str) -> None:
@@ -149,7 +161,13 @@ def publish_count_lists(spark: SparkSession, root: str, log_path: str) -> None:
     append_to_log(spark, as_log_rows(jobs.count_encode(spark, root), ["routing_key", "window_start"]), log_path)
 
 
-HISTORY_KEYS = ["msg_id", "position"]
+#: Where a visit comes from: a history message, or the probes of a device at a sensor.
+FROM_LOG, FROM_PROBES = "log", "probes"
+#: ``ts`` is the exact time of the message, or the end of the minute; ``created`` is cut to the second.
+_HISTORY_COLUMNS = {"source": "string", "msg_id": "string", "position": "int", "serial": "string", "mac": "string",
+                    "ts": "timestamp", "created": "timestamp", "location_id": "bigint", "user_id": "bigint"}
+HISTORY_SCHEMA = ", ".join(f"{c} {kind}" for c, kind in _HISTORY_COLUMNS.items()) + ", day date"
+HISTORY_KEYS = ["source", "msg_id", "position"]
 # Whole-message rejects have no position; ``entry`` is the position, or 0 for them.
 QUARANTINE_KEYS = ["msg_id", "entry"]
 
@@ -160,9 +178,17 @@ def _reject_rows(rejects: DataFrame, messages: DataFrame) -> DataFrame:
             .withColumn("entry", F.coalesce(F.col("position"), F.lit(0))))
 
 
+def _history_rows(visits: DataFrame, source: str) -> DataFrame:
+    """Visits with all columns of the history table but the day."""
+    given = visits.withColumn("source", F.lit(source))
+    return given.select(*(F.col(c) if c in given.columns else F.lit(None).cast(kind).alias(c)
+                          for c, kind in _HISTORY_COLUMNS.items()))
+
+
 def append_visits(spark: SparkSession, visits: DataFrame, history_path: str) -> None:
-    """Append visits to the history table (by day of ``created``), once per (msg_id, position)."""
-    append_new(spark, visits.withColumn("day", utc_day("created")), history_path, HISTORY_KEYS, ["day"])
+    """Append visits from messages to the history table (by day), once per (msg_id, position)."""
+    rows = _history_rows(visits, FROM_LOG).withColumn("day", utc_day("ts"))
+    append_new(spark, rows, history_path, HISTORY_KEYS, ["day"])
 
 
 def append_rejects(spark: SparkSession, rejects: DataFrame, messages: DataFrame, quarantine_path: str) -> None:
@@ -172,31 +198,24 @@ def append_rejects(spark: SparkSession, rejects: DataFrame, messages: DataFrame,
 
 
 def backfill_history(spark: SparkSession, root: str, history_path: str, quarantine_path: str, start, end) -> None:
-    """Rebuild the visit history and its quarantine for messages stamped in [start, end).
-
-    ``start`` and ``end`` must fall on whole seconds, so that a visit's
-    ``created`` (its message time cut to the second) lies in the period exactly
-    when its message does.
-    """
-    for bound in (start, end):
-        if spark.range(1).select(F.date_trunc("second", F.lit(bound).cast("timestamp"))
-                                 == F.lit(bound).cast("timestamp")).first()[0] is not True:
-            raise ValueError("backfill bounds must be whole seconds")
-    visits = jobs.visit_history(spark, root, start, end)
-    replace_period(spark, visits, history_path, "created", start, end)
-    ingested = jobs.ingested_log(spark, root)
-    in_period = ingested.where((F.col("ts") >= F.lit(start).cast("timestamp"))
-                               & (F.col("ts") < F.lit(end).cast("timestamp")))
-    parsed = history.parse_history(in_period)
-    rejects = history.sighting_rejects(parsed, history.resolved_sightings(parsed, read_registry(spark, root)))
-    replace_period(spark, _reject_rows(rejects, in_period), quarantine_path, "msg_ts", start, end)
+    """Rebuild the visits and rejects of the history messages stamped in [start, end); visits from probes stay."""
+    parsed, resolved = jobs.history_parts(spark, root, start, end)
+    replace_period(spark, _history_rows(history.stamped_visits(resolved), FROM_LOG), history_path, "ts", start, end,
+                   only=F.col("source") == FROM_LOG)
+    rejects = history.sighting_rejects(parsed, resolved)
+    replace_period(spark, _reject_rows(rejects, parsed), quarantine_path, "msg_ts", start, end)
 
 
 def append_probe_visits(spark: SparkSession, root: str, history_path: str, start, end) -> None:
-    """Write probe-derived visits of [start, end), replacing that period's earlier rows."""
+    """Write the visits that probes give for minutes ending in [start, end); visits from messages stay.
+
+    They stand in the same table; running it again replaces the period's
+    earlier visits from probes.
+    """
     visits = jobs.probe_visits(spark, root).where(
         (F.col("created") >= F.lit(start).cast("timestamp")) & (F.col("created") < F.lit(end).cast("timestamp")))
-    replace_period(spark, visits, history_path, "created", start, end)
+    replace_period(spark, _history_rows(visits.withColumn("ts", F.col("created")), FROM_PROBES), history_path, "ts",
+                   start, end, only=F.col("source") == FROM_PROBES)
 
 
 def save_display_playlists(spark: SparkSession, root: str, requests_path: str, playlist_path: str,

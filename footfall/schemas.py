@@ -25,6 +25,7 @@ DISPLAYS = _schema(("display_serial", _S), ("site", _S))
 RESPONSES = _schema(("display_serial", _S), ("window_start", _TS), ("body", _S))
 ASSETS = _schema(("path", _S), ("content", _B))
 BINDINGS = _schema(("queue", _S), ("binding_key", _S))
+UPLOADS = _schema(("upload_id", _L), ("serial", _S), ("arrived", _TS), ("first_seq", _L), ("last_seq", _L))
 
 TABLES = {
     "probes": PROBES,
@@ -38,8 +39,5 @@ TABLES = {
     "responses": RESPONSES,
     "assets": ASSETS,
     "bindings": BINDINGS,
+    "uploads": UPLOADS,
 }
-
-# Output of the visit history and its quarantine.
-HISTORY = _schema(("msg_id", _S), ("position", T.IntegerType()), ("created", _TS),
-                  ("location_id", _L), ("user_id", _L))
