@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from footfall import config
 from footfall.functions.timing import plus_seconds
-from footfall.operators import activity, audience, frames, history, messages, playlist, presence, registry, routing
+from footfall.operators import (activity, audience, clocks, frames, heartbeats, history, messages, playlist, presence, registry,
+                                routing)
 from footfall.sources.tables import read_registry, read_table
 
 
@@ -139,6 +140,11 @@ def snapshot_tokens(spark: SparkSession, root: str, trim: bool = True, keep_empt
     return messages.snapshot_tokens(ingested_log(spark, root), trim=trim, keep_empty=keep_empty)
 
 
+def heartbeat_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of minutes in which a sensor published nothing."""
+    return heartbeats.silent_gaps(heartbeats.heard_runs(ingested_log(spark, root)))
+
+
 def history_parse(spark: SparkSession, root: str) -> DataFrame:
     return messages.history_parse(ingested_log(spark, root))
 
@@ -217,6 +223,12 @@ def display_slot_log(spark: SparkSession, root: str) -> DataFrame:
     return playlist.display_slot_log(_slotted(spark, root), read_table(spark, root, "displays"))
 
 
+def requested_content(spark: SparkSession, root: str) -> DataFrame:
+    """Each display's requested minutes: whether the content service answered, its reply, and how many items it has."""
+    return playlist.requested_content(playlist.requested_windows(_slotted(spark, root), read_table(spark, root, "displays")),
+                                      read_table(spark, root, "responses"))
+
+
 def response_items(spark: SparkSession, root: str) -> DataFrame:
     return playlist.response_items(read_table(spark, root, "responses"))
 
@@ -287,5 +299,9 @@ def sensor_health(spark: SparkSession, root: str) -> DataFrame:
                                   read_table(spark, root, "locations"))
 
 
+def sensor_clock_drift(spark: SparkSession, root: str) -> DataFrame:
+    return clocks.sensor_clock_drift(read_table(spark, root, "uploads"), read_table(spark, root, "probes"))
+
+
 def probe_archive(spark: SparkSession, root: str) -> DataFrame:
     return activity.probe_archive(read_table(spark, root, "probes"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from footfall.functions.timing import utc_day
 from footfall.operators import activity, frames, history
 from footfall.plans import jobs
+from footfall.sources.pcap import read_captures
 from footfall.sources.tables import read_table
 from footfall.streaming.workspace import checkpoint_root
 
@@ -68,14 +69,6 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
     writer.parquet(path)
 
 
-def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> None:
-    staging = _staging(spark)
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-    _remove_staging(spark, staging)
-
-
 def replace_period(spark: SparkSession, df: DataFrame, path: str, time_col: str, start, end,
                    day_col: str = "day", only: Column | None = None) -> None:
     """Replace the rows of [start, end) in a table partitioned by the day of ``time_col``.
@@ -87,7 +80,7 @@ def replace_period(spark: SparkSession, df: DataFrame, path: str, time_col: str,
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     new = df.withColumn(day_col, utc_day(time_col))
     if not exists(spark, path):
-        _overwrite_partitions(spark, new, path, [day_col])
+        new.write.partitionBy(day_col).parquet(path)
         return
     table = spark.read.schema(new.schema).parquet(path)
     first, last = spark.range(1).select(utc_day(lo), utc_day(hi)).first()
@@ -128,6 +121,18 @@ def save_frames_to_probes(spark: SparkSession, root: str, probes_path: str, reje
     append_new(spark, frames.frame_rejects(raw).select("seq", "reason"), rejects_path, ["seq"])
 
 
+def import_captures(spark: SparkSession, captures: str, frames_path: str) -> None:
+    """Append the packets of capture files to a frame table (by day), each file's position once.
+
+    The table has the columns of ``frames`` and can be read as such.
+    """
+    first = 0
+    if exists(spark, frames_path):
+        stored = spark.read.schema("seq bigint").parquet(frames_path)
+        first = stored.agg(F.coalesce(F.max("seq") + 1, F.lit(0))).first()[0]
+    append_new(spark, read_captures(spark, captures, first), frames_path, ["site", "serial", "day", "position"], ["day"])
+
+
 def archive_probes(spark: SparkSession, root: str, archive_path: str, quarantine_path: str) -> None:
     """Merge an upload into the probe archive (by day and site) and set clockless rows aside."""
     probes = read_table(spark, root, "probes")

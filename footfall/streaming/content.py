@@ -72,10 +72,7 @@ def _replies(spark: SparkSession, out: str) -> DataFrame:
 
 def content_view(spark: SparkSession, out: str) -> DataFrame:
     """Each display's requested minutes: whether answered, the reply, and how many items it has."""
-    replies = playlist.chosen_replies(_replies(spark, out)).select(*_KEY, F.col("body").alias("reply"), "images")
-    return _requests(spark, out).select(*_KEY).distinct().join(replies, _KEY, "left").select(
-        *_KEY, F.col("reply").isNotNull().alias("answered"), "reply",
-        F.coalesce(F.size("images"), F.lit(0)).cast("bigint").alias("items"))
+    return playlist.requested_content(_requests(spark, out).select(*_KEY).distinct(), _replies(spark, out))
 
 
 def playlist_view(spark: SparkSession, root: str, out: str, base_url: str = "") -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 
 from footfall.plans.reference_sql import SQL_DIR, reference_sql
 TABLES = ["probes", "frames", "messages", "devices", "persons", "person_types", "locations", "displays",
-          "responses", "assets", "bindings"]
+          "responses", "assets", "bindings", "uploads"]
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:

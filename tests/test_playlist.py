@@ -13,13 +13,13 @@ def test_response_items_parse(spark):
         ("d", W1, '[{"image":"/m/x.jpg"},{"image":"/m/x.jpg"}]'),
         ("e", W1, "[]"), ("f", W1, "<html>502</html>"), ("g", W1, None),
         ("h", W1, '[1, {"image": 5}, {"title": "t"}, {"image": null}, "s", {"image": "/a.png", "id": 3}]'),
-        ("i", W1, '{"image": "/o.png"}'),
+        ("i", W1, '{"image": "/o.png"}'), ("j", W1, '[{"image": "/r.png", "id": 1, "id": 2}, {"image": "/s.png"}]'),
         ("k", W1, '[{"image":"/z.png"}]'), ("k", W1, '[{"image":"/b.png"}]'),
     ])
     got = sorted((r.display_serial, r.position, r.image, r.file_name)
                  for r in playlist.response_items(responses).collect())
     assert got == [("d", 1, "/m/x.jpg", "001.png"), ("d", 2, "/m/x.jpg", "002.png"), ("h", 1, "/a.png", "001.png"),
-                   ("k", 1, "/b.png", "001.png")]
+                   ("j", 1, "/r.png", "001.png"), ("j", 2, "/s.png", "002.png"), ("k", 1, "/b.png", "001.png")]
 
 
 def test_shorter_playlist_leaves_older_tail(spark):

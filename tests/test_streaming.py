@@ -1,6 +1,8 @@
 """Streams equal their batch jobs across several files, late rows and a restart."""
 
 import datetime as dt
+import os
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,41 +11,48 @@ from footfall import schemas
 from footfall.operators import audience, presence, registry
 from footfall.plans import jobs
 from footfall.sources.tables import read_registry
+from footfall.streaming import content, watch
 from footfall.streaming import jobs as streams
 from tests import oracle
-from tests.helpers import probes
+from tests.helpers import at, messages, probes, table
 
 
-def _split_table(spark, src_root, dst_root, name, parts):
-    """Write a table as several files, in ts order, so a stream sees it arrive in pieces."""
+def _split_table(spark, src_root, dst_root, name, parts, order="ts"):
+    """Write a table as several files, so a stream sees it arrive in pieces."""
     df = spark.read.schema(schemas.TABLES[name]).parquet(f"{src_root}/{name}.parquet")
-    ordered = df.withColumn("_k", F.ntile(parts).over(Window.orderBy("ts")))
+    ordered = df.withColumn("_k", F.ntile(parts).over(Window.orderBy(order)))
     for k in range(1, parts + 1):
         ordered.where(F.col("_k") == k).drop("_k").coalesce(1).write.mode("append").parquet(
             f"{dst_root}/{name}.parquet")
 
 
-def test_presence_stream_with_restart_equals_batch(spark, data_dir, scratch):
-    src = str(data_dir / "sf0.001")
-    table_root = f"{scratch}/tables"
+def _copy(spark, src_root, dst_root, *names):
+    for name in names:
+        spark.read.parquet(f"{src_root}/{name}.parquet").write.parquet(f"{dst_root}/{name}.parquet")
+
+
+def _sorted(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_presence_stream_keeps_rows_that_come_days_late(spark, data_dir, scratch):
+    src, table_root = str(data_dir / "sf0.001"), f"{scratch}/tables"
     _split_table(spark, src, table_root, "probes", 3)
+    reg = read_registry(spark, src)
+    types = registry.device_types(reg.devices, reg.persons, reg.person_types)
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    # First run sees two files, then the job stops; the restart picks up the rest.
-    for q in streams.start_presence(spark, table_root, out, ckpt, max_files=1):
-        q.awaitTermination()
-    # A late upload: rows of the first hour again, plus a new late probe.
-    first = spark.read.schema(schemas.PROBES).parquet(f"{table_root}/probes.parquet").orderBy("ts").limit(50)
-    # A probe two hours behind the newest one: late, but within the watermark delay.
-    newest = spark.read.schema(schemas.PROBES).parquet(f"{table_root}/probes.parquet").agg(F.max("ts")).first()[0]
-    late_ts = (newest - dt.timedelta(hours=2)).replace(second=55, microsecond=0)
+    streams.wait_for(streams.start_presence(spark, table_root, out, ckpt, max_files=1, types=types))
+    # After a restart: the first rows once more, and one that is 30 hours older than the newest.
+    stored = spark.read.schema(schemas.PROBES).parquet(f"{table_root}/probes.parquet")
+    late_ts = (stored.agg(F.max("ts")).first()[0] - dt.timedelta(hours=30)).replace(second=55, microsecond=0)
     late = probes(spark, [(10 ** 12, "late0001", "main-hall", late_ts, "0200000000ff")])
-    first.unionByName(late).coalesce(1).write.mode("append").parquet(f"{table_root}/probes.parquet")
-    for q in streams.start_presence(spark, table_root, out, ckpt, max_files=1):
-        q.awaitTermination()
-    got = sorted(map(tuple, streams.presence_view(spark, out).collect()))
-    expected = presence.present_devices(spark.read.schema(schemas.PROBES).parquet(f"{table_root}/probes.parquet"))
+    stored.orderBy("ts").limit(50).unionByName(late).coalesce(1).write.mode("append").parquet(f"{table_root}/probes.parquet")
+    streams.wait_for(streams.start_presence(spark, table_root, out, ckpt, max_files=1, types=types))
+    every = spark.read.schema(schemas.PROBES).parquet(f"{table_root}/probes.parquet")
+    got = _sorted(streams.presence_view(spark, out))
     assert len(got) > 100 and any(r[1] == "late0001" for r in got)
-    assert got == sorted(map(tuple, expected.collect()))
+    assert got == _sorted(presence.present_devices(every))
+    assert _sorted(streams.audience_view(spark, out)) == _sorted(audience.site_audience_slots(every, types))
 
 
 def test_site_audience_stream_equals_batch(spark, data_dir, scratch):
@@ -77,8 +86,12 @@ def test_message_streams_equal_batch(spark, data_dir, scratch):
     published = streams.published_log(spark, f"{scratch}/a")
     encoded = {(r.routing_key, r.ts, r.body) for r in jobs.count_encode(spark, src).collect()}
     got = {(r.routing_key, r.ts, bytes(r.body).decode()) for r in published.collect()}
-    # Windows the watermark has closed are published once; open ones wait for later data.
-    assert got and got <= encoded
+    # Minutes a day older than the newest message are published; the others wait for late rows.
+    assert got and got < encoded
+    streams.publish_all_counts(spark, f"{scratch}/a")
+    published = streams.published_log(spark, f"{scratch}/a").collect()
+    assert {(r.routing_key, r.ts, bytes(r.body).decode()) for r in published} == encoded
+    assert len({r.msg_id for r in published}) == len(published) == len(encoded)
     for q in streams.start_visit_history(spark, table_root, f"{scratch}/h", f"{scratch}/ch", max_files=1):
         q.awaitTermination()
     ok, msg = oracle.compare(streams.history_view(spark, f"{scratch}/h"), src, oracle.reference_sql("visit_history"))
@@ -103,21 +116,128 @@ def test_heartbeat_stream_fills_silent_minutes(spark, data_dir, scratch):
     assert got.where(F.col("body") == "").count() > 0
 
 
+def test_heartbeats_are_published_once_over_restarts(spark, scratch):
+    out, ckpt, root = f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/tables"
+    # One minute is split over the restart, and the second sensor comes back after a silence.
+    parts = [[(1, "s1", "hall", 52, "a"), (2, "s2", "hall", 55, "x"), (3, "s1", "hall", 110, "a")],
+             [(4, "s1", "hall", 115, "b"), (5, "s1", "hall", 355, "b")],
+             [(6, "s2", "hall", 475, "x"), (7, "s1", "hall", 900, "c")]]
+    for rows in parts:
+        probes(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/probes.parquet")
+        streams.wait_for(streams.start_heartbeats(spark, root, out, ckpt, grace_s=60))
+    before = streams.published_log(spark, out).count()
+    streams.publish_all_heartbeats(spark, out)
+    log = streams.published_log(spark, out)
+    expected = {(r.ts, r.routing_key, r.body) for r in streams.heartbeat_view(spark, out).collect()}
+    rows = [(r.ts, r.routing_key, bytes(r.body).decode()) for r in log.collect()]
+    assert 0 < before < len(rows) and sorted(rows) == sorted((r.ts, r.routing_key, r.body) for r in
+                                                             streams.heartbeat_view(spark, out).collect())
+    assert expected == set(rows) and log.select("msg_id").distinct().count() == len(rows)
+
+
 def test_playlist_stream_equals_batch(spark, data_dir, scratch):
-    src = str(data_dir / "sf0.001")
-    table_root = f"{scratch}/tables"
+    src, table_root = str(data_dir / "sf0.001"), f"{scratch}/tables"
     _split_table(spark, src, table_root, "messages", 3)
-    for name in ("displays", "responses", "assets"):
-        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{table_root}/{name}.parquet")
-    for q in streams.start_display_playlists(spark, table_root, f"{scratch}/out", f"{scratch}/ckpt", max_files=1):
-        q.awaitTermination()
-    got = streams.playlist_view(spark, table_root, f"{scratch}/out")
-    ok, msg = oracle.compare(got, src, oracle.reference_sql("display_playlists"))
+    _copy(spark, src, table_root, "displays", "responses", "assets")
+    streams.wait_for(content.start_content_loop(spark, table_root, f"{scratch}/out", f"{scratch}/ckpt", max_files=1))
+    ok, msg = oracle.compare(content.playlist_view(spark, table_root, f"{scratch}/out"), src,
+                             oracle.reference_sql("display_playlists"))
     assert ok, msg
     requests = spark.read.parquet(f"{scratch}/out/requests")
     assert requests.count() == jobs.content_requests(spark, src).count()
 
 
+def test_late_replies_reach_the_screen_after_a_restart(spark, data_dir, scratch):
+    src, table_root = str(data_dir / "sf0.001"), f"{scratch}/tables"
+    _split_table(spark, src, table_root, "messages", 2)
+    _copy(spark, src, table_root, "displays", "assets")
+    replies = spark.read.parquet(f"{src}/responses.parquet")
+    requested = jobs.requested_content(spark, src).where("items > 0").select("display_serial", "window_start")
+    held_up = requested.where(F.pmod(F.xxhash64("display_serial", "window_start"), F.lit(2)) == 0)
+    key, path = ["display_serial", "window_start"], f"{table_root}/responses.parquet"
+    replies.join(held_up, key, "left_anti").write.parquet(path)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    streams.wait_for(content.start_content_loop(spark, table_root, out, ckpt))
+    assert content.content_view(spark, out).where("not answered").count() >= held_up.count() > 0
+    replies.join(held_up, key).select(replies.columns).write.mode("append").parquet(path)
+    streams.wait_for(content.start_content_loop(spark, table_root, out, ckpt))
+    for view, name in ((content.content_view(spark, out), "requested_content"),
+                       (content.playlist_view(spark, table_root, out), "display_playlists")):
+        ok, msg = oracle.compare(view, src, oracle.reference_sql(name))
+        assert ok, msg
+
+
+def test_open_requests_are_asked_again_and_answered_ones_are_not(spark, scratch):
+    root, out, ckpt, asked = f"{scratch}/tables", f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/asked"
+    table(spark, "displays", [("d1", "hall"), ("d2", "hall")]).write.parquet(f"{root}/displays.parquet")
+    table(spark, "responses", []).coalesce(1).write.parquet(f"{root}/responses.parquet")
+    os.mkdir(asked)
+
+    def service(texts):
+        # Made-up service for the test: it writes down what it was asked and answers a text only the second time.
+        def reply(text):
+            name = f"{asked}/{text.strip(chr(34)).split(';')[0]}"
+            with open(name, "a") as f:
+                f.write("x")
+            return '[{"image": "/a.png"}]' if os.path.getsize(name) == 2 else None
+        return texts.map(reply)
+
+    for k in range(4):
+        messages(spark, [(f"m{k}", k, "campusnet.frequencia.hall" if k == 0 else "other", "[('staff', 3)]")]).coalesce(1).write.mode(
+            "append").parquet(f"{root}/messages.parquet")
+        streams.wait_for(content.start_content_loop(spark, root, out, ckpt, client=service))
+    assert {n: os.path.getsize(f"{asked}/{n}") for n in os.listdir(asked)} == {"d1": 2, "d2": 2}
+    assert [(r.answered, r["items"]) for r in content.content_view(spark, out).collect()] == [(True, 1)] * 2
+
+
+def test_silent_stream_still_retries(spark, scratch):
+    root, out = f"{scratch}/tables", f"{scratch}/out"
+    table(spark, "displays", [("d1", "hall")]).write.parquet(f"{root}/displays.parquet")
+    table(spark, "responses", []).coalesce(1).write.parquet(f"{root}/responses.parquet")
+    messages(spark, [("m", 0, "campusnet.frequencia.hall", "[('staff', 3)]")]).write.parquet(f"{root}/messages.parquet")
+    ready = f"{scratch}/ready"
+
+    def service(texts):
+        # Made-up service for the test: it answers once a file exists.
+        return texts.map(lambda t: "[]" if os.path.exists(ready) else None)
+
+    query, = content.start_content_loop(spark, root, out, f"{scratch}/ckpt", client=service, available_now=False, every="1 second")
+    try:
+        deadline = time.monotonic() + 120
+        while query.lastProgress is None and time.monotonic() < deadline:
+            time.sleep(0.5)
+        assert content.content_view(spark, out).where("answered").count() == 0
+        open(ready, "w").close()
+        while content.content_view(spark, out).where("answered").count() == 0 and time.monotonic() < deadline:
+            time.sleep(1)
+        assert content.content_view(spark, out).where("answered").count() == 1
+    finally:
+        query.stop()
+
+
+def test_gaps_do_not_depend_on_arrival(spark, data_dir, scratch):
+    src, table_root = str(data_dir / "sf0.001"), f"{scratch}/tables"
+    _split_table(spark, src, table_root, "messages", 3, order=F.xxhash64("msg_id"))
+    for _ in range(2):
+        streams.wait_for(watch.start_watch(spark, table_root, f"{scratch}/out", f"{scratch}/ckpt", max_files=1))
+    gaps = watch.gaps_view(spark, f"{scratch}/out")
+    ok, msg = oracle.compare(gaps, src, oracle.reference_sql("heartbeat_gaps"))
+    assert ok, msg
+    assert gaps.where("still_silent").count() > 0
+
+
+def test_types_follow_the_registry_over_time(spark):
+    registered = spark.createDataFrame([("a", 5, at(100)), ("a", 2, at(200)), ("a", 9, at(300)), ("a", 1, None), ("b", 7, at(0)),
+                                        ("a", 2, at(200))], "mac string, person_id long, registered_at timestamp")
+    persons = table(spark, "persons", [(5, 1, 0), (2, 2, 0), (9, 1, 0), (1, 2, 0), (7, 3, 0)])
+    periods = registry.type_periods(registered, persons, table(spark, "person_types", [(1, "staff"), (2, "student")]))
+    sightings = spark.createDataFrame([(m, at(t)) for m, t in (("a", 99), ("a", 100), ("a", 199), ("a", 200), ("a", 400), ("b", 50))],
+                                      "mac string, ts timestamp")
+    got = {(r.mac, r.ts): r.type_name for r in registry.label_types_as_of(sightings, periods).collect()}
+    assert got == {("a", at(99)): "unknown", ("a", at(100)): "staff", ("a", at(199)): "staff", ("a", at(200)): "student",
+                   ("a", at(400)): "student", ("b", at(50)): "unknown"}
+
+
 def test_backfill_over_streamed_history_keeps_one_copy(spark, data_dir, scratch):
     from footfall.plans import writers
     src = str(data_dir / "sf0.001")
