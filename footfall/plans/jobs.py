@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from footfall import config
 from footfall.functions.timing import plus_seconds
-from footfall.operators import (activity, audience, clocks, frames, heartbeats, history, messages, playlist, presence, registry,
-                                routing)
+from footfall.operators import (activity, audience, clocks, frames, heartbeats, history, messages, movement, playlist, presence,
+                                registry, routing, screens)
 from footfall.sources.tables import read_registry, read_table
 
 
@@ -65,7 +65,10 @@ def sensor_occupancy(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Each sensor's per-minute presence snapshot as an audience and a history message."""
-    probes = read_table(spark, root, "probes")
+    return snapshots_of(read_table(spark, root, "probes"))
+
+
+def snapshots_of(probes: DataFrame) -> DataFrame:
     p, e = config.PERIOD_S, config.EXPIRY_S
     seen = presence.device_last_seen(probes, p)
     present = F.col("last_seen") > plus_seconds("window_start", p - e)
@@ -107,14 +110,21 @@ def returning_devices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_type_lookup(spark: SparkSession, root: str) -> DataFrame:
-    tokens = messages.snapshot_tokens(ingested_log(spark, root))
-    return audience.label_types(tokens, _types(spark, root)).select(
+    return _typed_sightings(ingested_log(spark, root), _types(spark, root))
+
+
+def _typed_sightings(ingested: DataFrame, types: DataFrame) -> DataFrame:
+    return audience.label_types(messages.snapshot_tokens(ingested), types).select(
         "msg_id", "position", "site", "window_start", "mac", "type_name")
 
 
 def audience_counts(spark: SparkSession, root: str) -> DataFrame:
     """Sightings per site, minute and type from snapshot messages."""
-    return (device_type_lookup(spark, root).groupBy("site", "window_start", "type_name")
+    return counts_of(ingested_log(spark, root), _types(spark, root))
+
+
+def counts_of(ingested: DataFrame, types: DataFrame) -> DataFrame:
+    return (_typed_sightings(ingested, types).groupBy("site", "window_start", "type_name")
             .agg(F.count("*").alias("n")))
 
 
@@ -248,6 +258,17 @@ def content_misses(spark: SparkSession, root: str) -> DataFrame:
                                    read_table(spark, root, "responses"), read_table(spark, root, "assets"))
 
 
+def news_audience(spark: SparkSession, root: str) -> DataFrame:
+    """For each news image, the audience it was shown to by person type."""
+    return screens.news_audience(_slotted(spark, root), read_table(spark, root, "displays"), read_table(spark, root, "responses"))
+
+
+def display_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and hour, how many displays got a count list and how many had news to show."""
+    return screens.display_coverage(ingested_log(spark, root), _slotted(spark, root), read_table(spark, root, "displays"),
+                                    read_table(spark, root, "responses"))
+
+
 # --- frames ---------------------------------------------------------------
 
 def frame_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -286,6 +307,16 @@ def dwell_sessions(spark: SparkSession, root: str, gap_s: int = 300) -> DataFram
     return activity.dwell_sessions(read_table(spark, root, "probes"), gap_s)
 
 
+def site_flows(spark: SparkSession, root: str) -> DataFrame:
+    """How many devices move from one site to another each day."""
+    return movement.site_flows(dwell_sessions(spark, root))
+
+
+def audience_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each site's audience for every hour of a day, forecast from the days before."""
+    return movement.audience_forecast(site_occupancy(spark, root))
+
+
 def dwell_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return activity.dwell_quantiles(dwell_sessions(spark, root))
 
