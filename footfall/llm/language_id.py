@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +16,7 @@ from footfall.llm.words import as_bytes, values
 #: Hashed subwords: pieces of three and four bytes of the lower-cased text, spaces included.
 HASHES = 1 << 14
 _CHUNK = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
 
@@ -51,9 +51,21 @@ class LanguageModel(NamedTuple):
         return self.languages[int(p.argmax())], float(p.max())
 
 
-def _shares(counts: np.ndarray) -> np.ndarray:
-    shares = counts.astype(np.float32)
-    shares /= shares.sum(1, keepdims=True)
+#: The subwords that a text has, and how often.
+Counts = np.dtype([("at", "<u2"), ("n", "<f4")])
+
+
+def _sparse(counts: np.ndarray) -> np.ndarray:
+    at = np.flatnonzero(counts)
+    found = np.empty(len(at), Counts)
+    found["at"], found["n"] = at, counts[at]
+    return found
+
+
+def _shares(rows: Sequence[np.ndarray]) -> np.ndarray:
+    shares = np.zeros((len(rows), HASHES), np.float32)
+    for share, row in zip(shares, rows, strict=True):
+        share[row["at"]] = row["n"] / row["n"].sum()
     return shares
 
 
@@ -62,9 +74,9 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
-def train(x: np.ndarray, y: np.ndarray, languages: list[str], size: int = 16, epochs: int = 12, rate: float = 0.5,
+def train(x: Sequence[np.ndarray], y: np.ndarray, languages: list[str], size: int = 16, epochs: int = 12, rate: float = 0.5,
           seed: int = 7) -> LanguageModel:
-    """Fit embeddings and softmax by stochastic gradient descent on subword counts ``x`` with labels ``y``.
+    """Fit embeddings and softmax by stochastic gradient descent on ``x`` (Counts of each text) with labels ``y``.
 
     A fifth of the rows stays out of the fit.  On it, the logits are scaled so
     that the score of a prediction is its chance to be right; a prediction that
@@ -81,7 +93,7 @@ def train(x: np.ndarray, y: np.ndarray, languages: list[str], size: int = 16, ep
     for epoch in range(epochs):
         step = np.float32(rate * (1 - epoch / epochs))
         for batch in np.array_split(draw.permutation(rows), max(1, len(rows) // 64)):
-            share = _shares(x[batch])
+            share = _shares([x[i] for i in batch])
             mean = scale * (share @ embed)
             error = (_softmax(mean @ out) - truth[batch]) / len(batch)
             back = scale * (share.T @ (error @ out.T))
@@ -89,7 +101,7 @@ def train(x: np.ndarray, y: np.ndarray, languages: list[str], size: int = 16, ep
             embed -= step * back
     weights = scale * (embed @ out)
     judge = aside if len(aside) else rows
-    logits = _shares(x[judge]) @ weights
+    logits = np.concatenate([_shares([x[i]]) @ weights for i in judge])
     sure = (len(judge) + 1) / (len(judge) + 2)  # no finite sample shows that a prediction is always right
 
     def cost(sharpness: float) -> float:
@@ -103,7 +115,7 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
         per_language: int = 800) -> LanguageModel:
     """Learn from about ``per_language`` rows of each labelled language, drawn by a hash of id and text.
 
-    One task gets their subword counts, 32 KB a row, and returns the weights.
+    One task gets the subwords of these rows, with their counts, and returns the weights.
     Rows without a label or a letter teach nothing; without any other rows,
     all texts are unknown.
     """
@@ -120,15 +132,15 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
     @F.arrow_udf("binary")
     def counts(texts: pa.Array) -> pa.Array:
         found = (subwords(t) for t in values(texts))
-        return pa.array([None if c is None else np.minimum(c, 65535).astype("<u2").tobytes() for c in found], pa.binary())
+        return pa.array([None if c is None else _sparse(c).tobytes() for c in found], pa.binary())
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x, y = [], []
         for b in batches:
-            x += [np.frombuffer(v, "<u2") for v in values(b.column("x"))]
+            x += [np.frombuffer(v, Counts) for v in values(b.column("x"))]
             y += map(languages.index, b.column("lang").to_pylist())
         if x:
-            model = train(np.stack(x), np.array(y), languages)
+            model = train(x, np.array(y), languages)
             yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.least])], ["weights", "least"])
 
     drawn = labelled.where(F.col("draw") <= last[F.col("lang")]).select("draw", "lang", counts(as_bytes("text")).alias("x"))

@@ -242,7 +242,7 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """The document with the smallest id of each component, with all its columns.
 
     Rows with one id are one document; without an id, rows with equal text
-    are.  Of such rows one stays.
+    are.  Of such rows the one with the smallest hash stays.
     """
     row_id, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
     key = F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"),
@@ -250,6 +250,6 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), key.alias("key"))
     found = near_duplicates(keyed.select("key", F.col("doc")[text_col].alias("text")), "key", "text", shingle, distance)
     first = found.where("key <=> component_id").select("key").distinct()
-    same = Window.partitionBy("key").orderBy("key")
+    same = Window.partitionBy("key").orderBy(F.xxhash64("doc"))
     kept = keyed.join(first, keyed["key"].eqNullSafe(first["key"])).select("doc", keyed["key"])
     return kept.withColumn("n", F.row_number().over(same)).where("n = 1").select("doc.*")

@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 from footfall.llm.prefix import running_sums
 from footfall.llm.words import as_bytes
 
-#: Words whose ids a task keeps.
-CACHED_WORDS = 200_000
+#: Bytes of words and their ids that a task keeps, in each of two generations.
+CACHED_BYTES = 40 << 20
 #: ORC keeps the smallest and largest id of each stripe and of every 10,000 rows, and a Bloom filter of the ids.
 ORC_OPTIONS = {"orc.bloom.filter.fpp": "0.01", "orc.row.index.stride": "10000", "orc.stripe.size": str(64 << 20)}
 
@@ -29,6 +29,35 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class Kept:
+    """Byte strings by key, of which those in use stay.
+
+    When the new generation is full, it becomes the old one, and the entries
+    that nobody asked for since then go.  Entries of the old generation that
+    are asked for move to the new one.
+    """
+
+    _ENTRY = 200  # bytes of a key, a value and their place in the table, besides their text
+
+    def __init__(self, room: int):
+        self.new, self.old, self.room, self.held = {}, {}, room, 0
+
+    def get(self, key: bytes | str) -> bytes | None:
+        found = self.new.get(key)
+        if found is None:
+            found = self.old.get(key)
+            if found is not None:
+                self.put(key, found)
+        return found
+
+    def put(self, key: bytes | str, value: bytes) -> bytes:
+        if self.held > self.room:
+            self.old, self.new, self.held = self.new, {}, 0
+        self.new[key] = value
+        self.held += len(key) + len(value) + self._ENTRY
+        return value
+
+
 class Encoder:
     """Token ids of texts, as little-endian 32-bit integers.
 
@@ -42,45 +71,36 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.by_word = _drops_space(self.tokenizer)
-        self.ids: dict[bytes, bytes] = {}
+        self.ids, self.spelled = Kept(CACHED_BYTES), Kept(CACHED_BYTES // 4)
         self.letters = _letters(self.tokenizer) if self.by_word else {}
-        self.table, self.spelled = str.maketrans(self.letters), {}
+        self.marks = {m: self._whole(m) for m in ".,"} if self.by_word else {}
+        self.table = str.maketrans(self.letters)
         self.plain = re.compile(f"[{''.join(self.letters) or '^\\s\\S'}]+").fullmatch
 
     def encode(self, text: bytes) -> bytes:
         if not self.by_word:
             return self._whole(text.decode())
         words = text.split()
-        found = list(map(self.ids.get, words))
+        found = list(map(self.ids.new.get, words))
         if None in found:
-            if len(self.ids) > CACHED_WORDS:
-                self.ids.clear()
-            found = [self._word(w) if x is None else x for w, x in zip(words, found, strict=True)]
+            found = [x or self._word(w) for w, x in zip(words, found, strict=True)]
         return b"".join(found)
 
     def _word(self, word: bytes) -> bytes:
-        text = word.decode()
-        if text[-1] in ".," and text[:-1].isalpha():
-            found = self._part(text[:-1]) + self._part(text[-1])
-        else:
-            found = self._part(text)
-        self.ids[word] = found
-        return found
-
-    def _part(self, text: str) -> bytes:
-        """Ids of a word; one of plain letters needs only the last step of the tokenizer."""
-        if not self.plain(text):
-            key = text.encode()
-            return self.ids.get(key) or self.ids.setdefault(key, self._whole(text))
-        spelled = text.translate(self.table)
-        key = spelled.encode()
-        found = self.spelled.get(key)
+        """Ids of a word that is not in use; one of plain letters needs only the last step of the tokenizer."""
+        found = self.ids.get(word)
         if found is None:
-            if len(self.spelled) > CACHED_WORDS:
-                self.spelled.clear()
-            found = self.spelled[key] = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+            text = word.decode()
+            mark = self.marks.get(text[-1], b"")
+            letters = text[:-1] if mark else text
+            found = self.ids.put(word, self._spelled(letters) + mark if self.plain(letters) else self._whole(text))
         return found
 
+    def _spelled(self, letters: str) -> bytes:
+        spelled = letters.translate(self.table)
+        return self.spelled.get(spelled) or self.spelled.put(
+            spelled, array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes())
+
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 

@@ -277,3 +277,24 @@ def test_damage_in_a_replica_is_located(spark):
     both = pages.withColumn("replica", F.lit("a")).union(other.withColumn("replica", F.lit("b")))
     assert [tuple(r) for r in fixity.damaged_records(both).orderBy("position").collect()] == [(70, 1, 1), (4999, 2, 2)]
     assert fixity.damaged_records(both.limit(0)).count() == 0
+
+
+def test_numerals_are_not_letters():
+    assert language_id.subwords("½ ² Ⅷ 12 —".encode()) is None
+    assert language_id.subwords("½ é".encode()) is not None
+
+
+def test_words_in_use_are_kept():
+    kept = tokens.Kept(room=5000)
+    for i in range(1000):
+        assert (kept.get(b"often") or kept.put(b"often", b"1")) == b"1"
+        kept.put(b"%d" % i, b"2")
+    assert b"often" in {**kept.old, **kept.new} and len(kept.old) + len(kept.new) < 60
+    assert kept.get(b"0") is None
+
+
+def test_one_row_stays_for_an_id_with_two_texts(spark):
+    rows = [(1, "some words that are here"), (1, "quite another text than that"), (2, "a third one of its own kind")]
+    first = [r.text for r in simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()]
+    again = [r.text for r in simhash.one_of_each(spark.createDataFrame(rows[::-1], "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert first == again and len(first) == 2
