@@ -13,7 +13,7 @@ a third of the corpus repeats counts once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -26,7 +26,7 @@ from footfall.llm.components import connected_components
 from footfall.llm.words import as_bytes, spaced_words, values
 
 BITS = 64
-#: Members from which a bucket is linked through shared neighbours instead of pair by pair.
+#: Members up to which all of a bucket are compared; larger ones are linked through shared neighbours.
 DENSE = 64
 _CHUNK = 1 << 16
 
@@ -90,23 +90,50 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def close_pairs(prints: DataFrame, distance: int = 2) -> DataFrame:
     """Edges between distinct fingerprints (column fp) that connect all within ``distance`` bits.
 
-    In a bucket of up to ``DENSE`` members each close pair is one edge.  The
-    members of larger buckets are connected through the fingerprints halfway
-    between them, which takes a fixed number of rows for each member instead
-    of all pairs; the components are the same.
+    In a bucket of up to ``DENSE`` members all are compared, and the close ones
+    connected by as few edges as possible.  The members of larger buckets are
+    connected through the fingerprints halfway between them.  Either way the
+    edges grow with the members, not with their pairs; the components are the same.
     """
     parts = best_parts(prints, distance)
     probes = F.flatten(F.array(*(_probes(k, mask, threshold) for k, (mask, threshold) in enumerate(parts))))
     entries = prints.select("fp", F.explode(probes).alias("e")).select("fp", "e.*")
-    sizes = entries.groupBy("part", "key").agg(F.count("*").alias("n")).where("n > 1")
-    members = entries.join(sizes, ["part", "key"]).checkpoint()
-    few = members.where(F.col("n") <= DENSE)
-    left, right = few.alias("a"), few.where("own").alias("b")
-    near = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= distance
-    pairs = left.join(right, (F.col("a.part") == F.col("b.part")) & (F.col("a.key") == F.col("b.key"))
-                      & (F.col("a.fp") != F.col("b.fp")) & (~F.col("a.own") | (F.col("a.fp") < F.col("b.fp"))) & near).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b"))
+    # Of two close fingerprints, one is in the bucket of its own key.
+    sizes = entries.groupBy("part", "key").agg(F.count("*").alias("n"), F.bool_or("own").alias("owned")).where("n > 1 and owned")
+    members = entries.join(sizes, ["part", "key"]).select("part", "key", "n", "fp").checkpoint()
+    few = members.where(F.col("n") <= DENSE).groupBy("part", "key").agg(F.collect_list("fp").alias("prints"))
     dense = members.where(F.col("n") > DENSE).select("fp").distinct()
-    return pairs.union(_through_neighbours(dense, distance))
+    return few.select("prints").mapInArrow(_spanning_edges(distance), "a long, b long").union(_through_neighbours(dense, distance))
+
+
+def _spanning_edges(distance: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compares the fingerprints of each list; gives edges that connect the close ones without a circle."""
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(0)
+            prints = lists.flatten().to_numpy(zero_copy_only=False)
+            sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+            after = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(prints))  # members from each one to its list's end
+            above: dict[int, int] = {}
+
+            def root(x: int) -> int:
+                while (up := above.get(x, x)) != x:
+                    above[x] = x = above.get(up, up)
+                return x
+
+            edges = []
+            for step in range(1, int(sizes.max(initial=0))):
+                left = np.flatnonzero(after > step)
+                close = left[np.bitwise_count((prints[left] ^ prints[left + step]).view(np.uint64)) <= distance]
+                for a, b in zip(prints[close].tolist(), prints[close + step].tolist(), strict=True):
+                    if (x := root(a)) != (y := root(b)):
+                        above[max(x, y)] = min(x, y)
+                        edges.append((a, b))
+            ends = np.array(edges, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+    return connect
 
 
 def _probes(part: int, mask: int, threshold: int) -> Column:
