@@ -9,7 +9,7 @@ per sensor and window to the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall import config
@@ -115,3 +115,34 @@ def hourly_type_mix(slots: DataFrame) -> DataFrame:
                     F.col("sightings").cast("bigint"),
                     (F.col("share_sum") / F.col("windows")).alias("mean_share"),
                     (F.col("slot_sum") / F.col("windows")).alias("mean_slots")))
+
+
+def unknown_audience(present: DataFrame, types: DataFrame, person_types: DataFrame, held_out: Column,
+                     prior: float = 20.0) -> DataFrame:
+    """Estimate which person types the unregistered devices at each site belong to.
+
+    They are taken to have the types of the registered devices seen at their
+    site.  A site with few of those leans on the types of the whole registry,
+    which count as ``prior`` devices.  Registered addresses for which
+    ``held_out`` holds teach nothing and are estimated too, which shows the
+    error.  Returns, per site, day and type: registered, estimated,
+    test_actual and test_estimated devices; no rows without a registry.
+    """
+    names = person_types.select("type_name").distinct()
+    known = types.withColumn("test", held_out)
+    taught = known.where(~F.col("test"))
+    overall = taught.groupBy("type_name").agg(F.count("*").alias("n"))
+    overall = overall.select("type_name", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("overall"))  # one row per type
+    daily = present.select("site", utc_day("window_start").alias("day"), "mac").distinct().join(known, "mac", "left")
+    counts = daily.groupBy("site", "day", "type_name").agg(F.count("*").alias("n"), F.count_if("test").alias("tests"))
+    days = counts.groupBy("site", "day").agg(
+        F.sum(F.when(F.col("type_name").isNull(), F.col("n")).otherwise(0)).alias("unknown"), F.sum("tests").alias("all_tests"))
+    seen = (present.select("site", "mac").distinct().join(taught, "mac").groupBy("site", "type_name").agg(F.count("*").alias("here")))
+    at_site = seen.groupBy("site").agg(F.sum("here").alias("all_here"))
+    zero = F.lit(0).cast("bigint")
+    weight = (F.coalesce("here", zero) + prior * F.coalesce("overall", F.lit(0.0))) / (F.coalesce("all_here", zero) + prior)
+    return (days.join(F.broadcast(names), F.lit(not overall.isEmpty())).join(F.broadcast(overall), "type_name", "left")
+            .join(at_site, "site", "left").join(seen, ["site", "type_name"], "left")
+            .join(counts, ["site", "day", "type_name"], "left")
+            .select("site", "day", "type_name", F.coalesce("n", zero).alias("registered"), (F.col("unknown") * weight).alias("estimated"),
+                    F.coalesce("tests", zero).alias("test_actual"), (F.col("all_tests") * weight).alias("test_estimated")))

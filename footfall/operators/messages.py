@@ -154,3 +154,30 @@ def as_log_rows(df: DataFrame, id_cols: list[str]) -> DataFrame:
         .alias("msg_id"),
         F.col("ts"), F.lit(config.EXCHANGE).alias("exchange"), F.col("routing_key"),
         F.col("body").cast("binary").alias("body"))
+
+
+def lost_messages(ingested: DataFrame, period_s: int = 60) -> DataFrame:
+    """Snapshots and history messages without their twin, per site and minute.
+
+    A sensor publishes each address list twice.  Equal lists of one site and
+    minute pair off one to one; the rest reached one destination only.
+    Messages that no job can use (undecodable, or a history message without a
+    serial) have no twin.  Lists are compared by digest, so the shuffle
+    carries no addresses.
+    """
+    addresses, _, has_colon = history_fields("text")
+    is_snapshot = F.col("kind") == envelope.SNAPSHOT
+    macs = split_tokens(F.when(is_snapshot, F.col("text")).otherwise(addresses))
+    sent = ingested.where(F.col("kind").isin(envelope.SNAPSHOT, envelope.HISTORY)).select(
+        "site", window_start("ts", period_s).alias("minute_start"), is_snapshot.alias("is_snapshot"),
+        F.coalesce(F.col("text").isNotNull() & (is_snapshot | has_colon), F.lit(False)).alias("usable"),
+        F.coalesce(F.sha2(F.array_join(macs, ","), 256), F.lit("")).alias("list"),
+        F.coalesce(F.size(macs), F.lit(0)).alias("addresses"))
+    lists = sent.groupBy("site", "minute_start", "usable", "list").agg(
+        F.first("addresses").alias("addresses"), F.count_if("is_snapshot").alias("s"), F.count_if(~F.col("is_snapshot")).alias("h"))
+    paired = F.when(F.col("usable"), F.least("s", "h")).otherwise(0)
+    left = lists.select("site", "minute_start", "addresses", (F.col("s") - paired).alias("s"), (F.col("h") - paired).alias("h"))
+    return left.where("s + h > 0").groupBy("site", "minute_start").agg(
+        F.sum("s").alias("snapshots_only"), F.sum("h").alias("histories_only"),
+        F.sum(F.col("s") * F.col("addresses")).alias("missing_visits"),
+        F.sum(F.col("h") * F.col("addresses")).alias("missing_audience"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.timing import plus_seconds, utc_day, utc_hour
+from footfall.functions.timing import plus_seconds, utc_day, utc_hour, window_start
 
 #: How much of a forecast may come from the same hour of other days; the rest is the site's mean.
 WEIGHTS = [i / 10 for i in range(11)]
@@ -65,3 +65,32 @@ def audience_forecast(occupancy: DataFrame) -> DataFrame:
     actual = known.where("day = target").select("site", "hour", F.col("devices").alias("actual"))
     return forecast(known.where("day < target").select("site", "day", "hour", "devices")).join(
         actual, ["site", "hour"], "left").select("site", "hour", "predicted", F.coalesce("actual", F.lit(0.0)).alias("actual"))
+
+
+def peak_crowd(sessions: DataFrame, block_s: int = 900) -> DataFrame:
+    """(site, day, peak, peak_at): the most devices at a site at one instant of each day, and the first such instant.
+
+    A device is there from session_start to session_end, both included.  The
+    crowd is the running sum of arrivals less departures: within blocks of
+    ``block_s`` seconds, and over the blocks before, so that no task sorts all
+    the sessions of a busy site.
+    """
+    first, last = utc_day("session_start"), utc_day("session_end")
+    arrivals = sessions.select("site", F.col("session_start").alias("at"), F.lit(1).alias("came"), F.lit(0).alias("left"))
+    departures = sessions.select("site", F.col("session_end").alias("at"), F.lit(0).alias("came"), F.lit(1).alias("left"))
+    # Who stays over midnight is there when the day begins.
+    midnights = sessions.where(first < last).select(
+        "site", F.explode(F.sequence(F.date_add(first, 1), last)).alias("day")).distinct().select(
+        "site", F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86_400).alias("at"), F.lit(0).alias("came"), F.lit(0).alias("left"))
+    changes = (arrivals.union(departures).union(midnights).groupBy("site", "at")
+               .agg(F.sum("came").alias("came"), F.sum("left").alias("left")).withColumn("block", window_start("at", block_s)))
+    before = Window.partitionBy("site").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = changes.groupBy("site", "block").agg(F.sum(F.col("came") - F.col("left")).alias("net")).select(
+        "site", "block", F.coalesce(F.sum("net").over(before), F.lit(0)).alias("there"))
+    within = Window.partitionBy("site", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Who leaves at an instant is still there at that instant.
+    crowd = F.col("there") + F.sum(F.col("came") - F.col("left")).over(within) + F.col("left")
+    counted = changes.join(blocks, ["site", "block"]).select("site", utc_day("at").alias("day"), "at", crowd.alias("n"))
+    most = F.max(F.struct("n", (-F.unix_micros("at")).alias("earliest"))).alias("m")
+    return counted.groupBy("site", "day").agg(most).select(
+        "site", "day", F.col("m.n").alias("peak"), F.timestamp_micros(-F.col("m.earliest")).alias("peak_at"))

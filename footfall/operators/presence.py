@@ -231,3 +231,31 @@ def sensor_occupancy(probes: DataFrame | None, period_s: int = config.PERIOD_S,
     counts = seen.groupBy("site", "serial", "window_start").agg(F.count_if(is_present(period_s, expiry_s)).alias("devices"))
     return tick_grid(counts, period_s).select(
         "site", "serial", "tick", _unless_silent("devices", F.lit(0).cast("bigint")).alias("devices"))
+
+
+def sensor_overlap(probes: DataFrame | None, period_s: int = config.PERIOD_S, expiry_s: int = config.EXPIRY_S,
+                   seen: DataFrame | None = None) -> DataFrame:
+    """How much each two sensors of a site hear the same devices in the same windows.
+
+    Returns site, serial_a, serial_b, hearings_a, hearings_b (devices and
+    windows that each heard), shared (that both heard), devices (distinct ones
+    among these) and counted_twice (shared ones present at both sensors).
+    The sensors that heard a device in one window meet in one short list, so
+    no table of hearings is joined with itself.
+    """
+    check_expiry(period_s, expiry_s)
+    seen = clocked_seen(probes, seen, period_s)
+    hearings = seen.groupBy("site", "serial").agg(F.count("*").alias("hearings"))
+    a, b = (hearings.select("site", F.col("serial").alias(f"serial_{x}"), F.col("hearings").alias(f"hearings_{x}")) for x in "ab")
+    sensors = a.join(b, "site").where("serial_a < serial_b")
+    heard_by = F.sort_array(F.collect_list(F.struct("serial", is_present(period_s, expiry_s).alias("present"))))
+    together = seen.groupBy("site", "mac", "window_start").agg(heard_by.alias("by")).where(F.size("by") > 1)
+    pairs = F.flatten(F.transform("by", lambda x, i: F.transform(F.slice("by", i + 2, F.size("by")), lambda y: F.struct(
+        x["serial"].alias("serial_a"), y["serial"].alias("serial_b"), (x["present"] & y["present"]).alias("twice")))))
+    shared = (together.select("site", "mac", F.inline(pairs)).groupBy("site", "serial_a", "serial_b", "mac")
+              .agg(F.count("*").alias("shared"), F.count_if("twice").alias("twice"))
+              .groupBy("site", "serial_a", "serial_b")
+              .agg(F.sum("shared").alias("shared"), F.count("*").alias("devices"), F.sum("twice").alias("counted_twice")))
+    return sensors.join(shared, ["site", "serial_a", "serial_b"], "left").select(
+        "site", "serial_a", "serial_b", "hearings_a", "hearings_b",
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("shared", "devices", "counted_twice")))

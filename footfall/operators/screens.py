@@ -10,22 +10,48 @@ from footfall.operators import playlist
 from footfall.operators.messages import decoded_counts
 
 HOUR_S = 3600
+DAY_S = 86_400
 
 
-def shown_images(requests: DataFrame, responses: DataFrame, k: int = 10) -> DataFrame:
-    """(display_serial, window_start, images): what a display shows from each requested minute on.
+def shown_positions(requests: DataFrame, responses: DataFrame, k: int = 10) -> DataFrame:
+    """(display_serial, window_start, position, image): what a display shows from each requested minute on.
 
     Replies overwrite a playlist by position, so each of the first ``k``
     positions holds its latest item up to that minute; items of older, longer
-    replies stay behind shorter ones.
+    replies stay behind shorter ones.  Positions never filled have a null image.
     """
     key = ["display_serial", "window_start", "position"]
     minutes = requests.select("display_serial", "window_start").distinct()
     slots = minutes.withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(k))))
     items = playlist.response_items(responses).where(F.col("position") <= k).select(*key, "image")
     past = Window.partitionBy("display_serial", "position").orderBy("window_start")
-    current = slots.join(items, key, "left").withColumn("image", F.last("image", ignorenulls=True).over(past))
-    return current.groupBy("display_serial", "window_start").agg(F.collect_set("image").alias("images"))
+    return slots.join(items, key, "left").withColumn("image", F.last("image", ignorenulls=True).over(past))
+
+
+def shown_images(requests: DataFrame, responses: DataFrame, k: int = 10) -> DataFrame:
+    """(display_serial, window_start, images): the distinct images of ``shown_positions``."""
+    return shown_positions(requests, responses, k).groupBy("display_serial", "window_start").agg(
+        F.collect_set("image").alias("images"))
+
+
+def screen_time(requests: DataFrame, responses: DataFrame, k: int = 10) -> DataFrame:
+    """(display_serial, day, image, seconds): how long each image was on each screen.
+
+    A screen shows its filled positions in turn, so they share each moment
+    equally.  Time ends at the latest request of any display.
+    """
+    shown = shown_positions(requests, responses, k).groupBy("display_serial", "window_start").agg(F.collect_list("image").alias("images"))
+    end = requests.agg(F.max("window_start").alias("end"))
+    following = F.lead("window_start").over(Window.partitionBy("display_serial").orderBy("window_start"))
+    spans = shown.withColumn("following", following).join(F.broadcast(end), F.lit(True)).select(
+        "display_serial", "images", F.unix_seconds("window_start").alias("start"),
+        F.unix_seconds(F.coalesce("following", "end")).alias("stop")).where((F.size("images") > 0) & (F.col("start") < F.col("stop")))
+    days = F.sequence(F.floor(F.col("start") / DAY_S), F.floor((F.col("stop") - 1) / DAY_S))
+    seconds = F.least("stop", (F.col("d") + 1) * DAY_S) - F.greatest("start", F.col("d") * DAY_S)
+    return (spans.withColumn("d", F.explode(days))
+            .select("display_serial", F.date_from_unix_date(F.col("d").cast("int")).alias("day"), F.explode("images").alias("image"),
+                    (seconds / F.size("images")).alias("seconds"))
+            .groupBy("display_serial", "day", "image").agg(F.sum("seconds").alias("seconds")))
 
 
 def news_audience(slotted: DataFrame, displays: DataFrame, responses: DataFrame) -> DataFrame:

@@ -63,6 +63,11 @@ def sensor_occupancy(spark: SparkSession, root: str) -> DataFrame:
     return presence.sensor_occupancy(read_table(spark, root, "probes"))
 
 
+def sensor_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How much the sensors of a site hear the same devices, and how often the audience counts them twice."""
+    return presence.sensor_overlap(read_table(spark, root, "probes"))
+
+
 def sensor_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Each sensor's per-minute presence snapshot as an audience and a history message."""
     return snapshots_of(read_table(spark, root, "probes"))
@@ -101,6 +106,12 @@ def daily_site_audience(spark: SparkSession, root: str) -> DataFrame:
     return audience.daily_site_audience(present_devices(spark, root), _types(spark, root))
 
 
+def unknown_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Person types of the unregistered devices at each site; registered addresses ending in 0 to 3 test the estimate."""
+    return audience.unknown_audience(present_devices(spark, root), _types(spark, root), read_registry(spark, root).person_types,
+                                     F.substring("mac", -1, 1).isin("0", "1", "2", "3"))
+
+
 def unregistered_share(spark: SparkSession, root: str) -> DataFrame:
     return audience.unregistered_share(present_devices(spark, root), _types(spark, root))
 
@@ -167,6 +178,11 @@ def count_message_slots(spark: SparkSession, root: str) -> DataFrame:
     return messages.count_message_slots(ingested_log(spark, root))
 
 
+def lost_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Sensor messages that reached only one of their two destinations, per site and minute."""
+    return messages.lost_messages(ingested_log(spark, root))
+
+
 # --- registry -------------------------------------------------------------
 
 def registry_load(spark: SparkSession, root: str) -> DataFrame:
@@ -263,6 +279,12 @@ def news_audience(spark: SparkSession, root: str) -> DataFrame:
     return screens.news_audience(_slotted(spark, root), read_table(spark, root, "displays"), read_table(spark, root, "responses"))
 
 
+def screen_time(spark: SparkSession, root: str) -> DataFrame:
+    """How long each news image was on each screen per day."""
+    requests = playlist.requested_windows(_slotted(spark, root), read_table(spark, root, "displays"))
+    return screens.screen_time(requests, read_table(spark, root, "responses"))
+
+
 def display_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per site and hour, how many displays got a count list and how many had news to show."""
     return screens.display_coverage(ingested_log(spark, root), _slotted(spark, root), read_table(spark, root, "displays"),
@@ -312,6 +334,11 @@ def site_flows(spark: SparkSession, root: str) -> DataFrame:
     return movement.site_flows(dwell_sessions(spark, root))
 
 
+def peak_crowd(spark: SparkSession, root: str) -> DataFrame:
+    """The largest crowd at each site per day, and when it was there."""
+    return movement.peak_crowd(dwell_sessions(spark, root))
+
+
 def audience_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Each site's audience for every hour of a day, forecast from the days before."""
     return movement.audience_forecast(site_occupancy(spark, root))

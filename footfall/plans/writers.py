@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.timing import utc_day
-from footfall.operators import activity, frames, history
+from footfall.operators import activity, erasure, frames, history
 from footfall.plans import jobs
 from footfall.sources.pcap import read_captures
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_registry, read_table
 from footfall.streaming.workspace import checkpoint_root
 
 
@@ -229,3 +229,30 @@ def save_display_playlists(spark: SparkSession, root: str, requests_path: str, p
     save_content_requests(spark, root, requests_path)
     upsert_latest(spark, jobs.display_playlists(spark, root, base_url), playlist_path,
                   ["display_serial", "position"], "window_start")
+
+
+def erase_people(spark: SparkSession, root: str, people: DataFrame, out: str) -> None:
+    """Write the tables under ``root`` to the new folder ``out`` without ``people`` (person_id) and their devices.
+
+    ``out`` holds the registry, probes, frames and message log, which all jobs
+    read like ``root``, and the visit history rebuilt from the cleaned log.
+    The tables under ``root`` stay as they are until they are swapped.
+    """
+    registry = read_registry(spark, root)
+
+    def write(name: str, rows: DataFrame) -> None:
+        rows.write.parquet(f"{out}/{name}.parquet")
+
+    write("erased", erasure.addresses_of(registry.devices, people))
+    erased = spark.read.parquet(f"{out}/erased.parquet")
+    gone = people.select("person_id")
+    write("persons", registry.persons.join(gone, "person_id", "left_anti").select(registry.persons.columns))
+    write("devices", erasure.without_addresses(registry.devices, erased, erasure.plain_address()))
+    write("person_types", registry.person_types)
+    write("locations", registry.locations)
+    write("probes", erasure.without_addresses(read_table(spark, root, "probes"), erased, F.col("mac")))
+    write("frames", erasure.frames_without(read_table(spark, root, "frames"), erased))
+    write("messages", erasure.masked_log(read_table(spark, root, "messages"), erased))
+    _, resolved = jobs.history_parts(spark, out)
+    append_visits(spark, history.stamped_visits(resolved), f"{out}/visits.parquet")
+    _remove_staging(spark, f"{out}/erased.parquet")

@@ -143,3 +143,11 @@ def test_message_ids_and_days_do_not_follow_the_session_time_zone(spark):
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert found[0] == found[1]
     assert len({i for i, *_ in found[0]}) == 2
+
+
+def test_lost_messages_pair_off_one_to_one(spark):
+    sent = [("a", 0, "campusnet.coletor.x", "m1, m2"), ("b", 1, "campusnet/coletor/x", "m1,m2"), ("c", 2, "campusnet.historico.coletor.x", "m1, m2:s"),
+            ("d", 3, "campusnet.historico.coletor.x", "m3"), ("e", 4, "campusnet.coletor.x", "m3"), ("f", 5, "campusnet.coletor.x", b"\xff"),
+            ("g", 60, "campusnet.coletor.x", ""), ("h", 61, "campusnet.historico.coletor.x", ":s")]
+    got = messages.lost_messages(messages.ingest(msgs(spark, [*sent, sent[0]]))).collect()
+    assert [tuple(r)[2:] for r in got] == [(3, 1, 3, 1)]

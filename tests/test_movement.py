@@ -45,3 +45,12 @@ def test_forecast_needs_a_day_before(spark):
     got = {r.hour: (r.predicted, r.actual) for r in movement.audience_forecast(one).collect()}
     hour = 9  # a tick at 10:00 ends the last minute of the hour before
     assert len(got) == 24 and got[hour] == (pytest.approx((3 / 60 + 3 / 60 / 24) / 2), pytest.approx(5 / 60))
+
+
+def test_peak_crowd_counts_who_stays_over_midnight(spark):
+    midnight = 14 * 3600  # seconds after the base time of the tests
+    rows = [("a", at(0), at(10)), ("a", at(10), at(10)), ("a", at(11), at(midnight + 5)), ("a", at(midnight - 1), at(midnight + 24 * 3600)),
+            ("a", at(midnight + 6), at(midnight + 7)), ("b", at(3), at(3))]
+    sessions = spark.createDataFrame(rows, "site string, session_start timestamp, session_end timestamp")
+    got = sorted((r.site, r.day.day, r.peak, r.peak_at) for r in movement.peak_crowd(sessions).collect())
+    assert got == [("a", 2, 2, at(10)), ("a", 3, 2, at(midnight)), ("a", 4, 1, at(midnight + 24 * 3600)), ("b", 2, 1, at(3))]
