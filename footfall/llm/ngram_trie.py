@@ -1,9 +1,10 @@
 """Language model scores from an n-gram trie in Elias-Fano levels that tasks map into memory.
 
 The first level holds all words of the training text with their counts.  The
-second holds, for each word, the words that follow it with their counts, and
-the third the same for each pair.  A word that never followed a pair is scored
-by the word before it, and then by itself.  Each level is cut into shards by
+second holds, for each word, the words that follow it with their smoothed
+probabilities, and the third the same for each pair.  Probabilities are stored
+in two bytes, in equal steps of their logarithm.  A word that never followed a
+pair is scored by the word before it, and then by itself.  Each level is cut into shards by
 hash; the successors of one word are spread over as many shards as the first
 level has.  Tasks build the shards from packed counts and write them to a
 folder that all executors share; scoring maps the shards and looks up the
@@ -34,6 +35,17 @@ CHUNK_BYTES = 6 << 20
 SHARD_BYTES = 16 << 20
 #: Taken off each count and given to words that did not follow (absolute discounting).
 DISCOUNT = 0.75
+#: Steps in which each halving of a probability is stored.  Two bytes reach down to 2**-63, below the share of any count.
+STEPS = 1024
+
+
+def coded(chances: np.ndarray) -> np.ndarray:
+    """Probabilities above 0 in two bytes each; the relative error is below 0.04 percent."""
+    return np.rint(-STEPS * np.log2(chances)).astype("<u2")
+
+
+def decoded(codes: np.ndarray) -> np.ndarray:
+    return np.exp2(codes / -STEPS)
 
 
 class EliasFano:
@@ -144,20 +156,16 @@ class Words:
 
 
 class Followers:
-    """Words that follow each entry of the level above: where each entry's range begins, the words, and their counts.
-
-    Counts are exact: one byte each, with those from 255 on in a table of their own.
-    """
+    """Words that follow each entry of the level above: where each entry's range begins, the words, and their chances."""
 
     def __init__(self, parts: dict[str, np.ndarray], name: str):
         self.pointers = EliasFano({k: parts[f"{name}_{k}"] for k in ("low", "upper", "rank", "size")})
-        self.words, self.few, self.places, self.many = (parts[f"{name}_{k}"] for k in ("words", "few", "places", "many"))
+        self.words, self.codes = parts[f"{name}_words"], parts[f"{name}_codes"]
 
     @staticmethod
-    def build(name: str, first: np.ndarray, words: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-        places = np.flatnonzero(counts >= 255)
+    def build(name: str, first: np.ndarray, words: np.ndarray, chances: np.ndarray) -> dict[str, np.ndarray]:
         parts = EliasFano.encode(np.append(first, len(words)).astype(np.uint64), len(words).bit_length()) | {
-            "words": words.astype("<u4"), "few": np.minimum(counts, 255).astype(np.uint8), "places": places, "many": counts[places]}
+            "words": words.astype("<u4"), "codes": coded(chances)}
         return {f"{name}_{k}": v for k, v in parts.items()}
 
     def sizes(self, entries: np.ndarray) -> np.ndarray:
@@ -171,29 +179,35 @@ class Followers:
         at = lower_bound(low, high, lambda i: self.words[i] < words)
         return np.where((at < high) & (self.words[np.minimum(at, len(self.words) - 1)] == words), at, -1)
 
-    def counts(self, places: np.ndarray) -> np.ndarray:
-        """How often the words at some places followed; 0 for place -1."""
-        found = np.where(places >= 0, self.few[places], 0).astype(np.int64)
-        many = np.flatnonzero(found == 255)
-        found[many] = self.many[np.searchsorted(self.places, places[many])]
-        return found
+    def chances(self, places: np.ndarray) -> np.ndarray:
+        """The discounted shares of the words at some places; 0 for place -1."""
+        return np.where(places >= 0, decoded(self.codes[places]), 0.0)
 
 
 class Successors:
-    """A shard of the second and third level: contexts, the words that follow them, and the words that follow those pairs."""
+    """A shard of the second and third level: contexts, the words that follow them, and the words that follow those pairs.
+
+    ``rest`` is what the discounts of a pair's successors leave to words that did not follow it.
+    """
 
     def __init__(self, parts: dict[str, np.ndarray]):
         self.contexts = EliasFano({k: parts[f"context_{k}"] for k in ("low", "upper", "rank", "size")})
-        self.pairs, self.triples = Followers(parts, "pair"), Followers(parts, "triple")
+        self.pairs, self.triples, self.rest = Followers(parts, "pair"), Followers(parts, "triple"), parts["rest"]
 
     @staticmethod
-    def build(pairs: np.ndarray, after: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-        """From sorted pairs, the word after each, and how often all three came together."""
+    def build(pairs: np.ndarray, after: np.ndarray, counts: np.ndarray, words: Words) -> dict[str, np.ndarray]:
+        """From sorted pairs, the word after each, how often all three came together, and the shard of their first words."""
         start = _starts(pairs)
-        each = pairs[start]
+        each, different = pairs[start], np.diff(np.append(start, len(pairs)))
+        together = np.add.reduceat(counts, start)
         context = _starts(each >> np.uint64(32))
-        return {f"context_{k}": v for k, v in EliasFano.encode(each[context] >> np.uint64(32), 32).items()} | Followers.build(
-            "pair", context, each & LOWER, np.add.reduceat(counts, start)) | Followers.build("triple", start, after, counts)
+        names = each[context] >> np.uint64(32)
+        total = np.repeat(words.counts[words.find(names << np.uint64(32), LOWER)], np.diff(np.append(context, len(each))))
+        # A rare word whose hash is cut to that of another one shares its successors, which can be more than its count.
+        return {f"context_{k}": v for k, v in EliasFano.encode(names, 32).items()} | Followers.build(
+            "pair", context, each & LOWER, (np.minimum(together, total) - DISCOUNT) / total) | Followers.build(
+            "triple", start, after, (counts - DISCOUNT) / np.repeat(together, different)) | {
+            "rest": coded(DISCOUNT * different / together)}
 
     def sizes(self) -> tuple[np.ndarray, np.ndarray]:
         """All contexts, and how many successors each has."""
@@ -320,7 +334,8 @@ def build(docs: DataFrame, folder: str, text_col: str = "text") -> Model:
     def successors(table: pa.Table) -> pa.Table:
         shard, *triples = _joined(table)
         pairs, after, counts = _summed_triples(*triples)
-        write_level(folder, f"successors-{shard}", Successors.build(pairs, after, counts))
+        first = level(Words, folder, f"words-{shard // shards}")
+        write_level(folder, f"successors-{shard}", Successors.build(pairs, after, counts, first))
         return pa.table({"types": [len(pairs)], "tokens": [shard]})
 
     one = _packed_counts(texts, shards, triples=False)
@@ -359,24 +374,22 @@ def _score(texts: list[list[bytes]], model: Model) -> dict[str, np.ndarray]:
     count, context = counts[where[:-1]], np.roll(where[:-1], 1)
     context[starts] = where[-1]
     pairs, shard = _pairs(tokens, before, model.shards)
-    # How often each token came after the one before, how many different words followed the two, and how often the next one did.
-    together, variety, followed = np.zeros((3, len(tokens)), np.int64)
+    # Each token's chance after the one before, the next one's chance after the two, and what the two leave to other words.
+    seen, followed, rest = np.zeros((3, len(tokens)))
     order = np.argsort(shard, kind="stable")
     for a, b in pairwise([*_starts(shard[order]), len(order)]):
         at = order[a:b]
         if found := level(Successors, model.folder, f"successors-{shard[at[0]]}"):
             place = found.find(pairs[at])
             at, place = at[place >= 0], place[place >= 0]
-            together[at], variety[at] = found.pairs.counts(place), found.triples.sizes(place)
-            followed[at] = found.triples.counts(found.triples.find(place, (after[at] >> np.uint64(32)).astype("<u4")))
+            seen[at], rest[at] = found.pairs.chances(place), decoded(found.rest[place])
+            followed[at] = found.triples.chances(found.triples.find(place, (after[at] >> np.uint64(32)).astype("<u4")))
     total, types = max(model.tokens, 1), model.types
     single = (np.maximum(count - DISCOUNT, 0) + (DISCOUNT * types or total) / (types + 1)) / total
     left = np.where(different > 0, DISCOUNT * different / np.maximum(counts, 1), 1.0)[context]
-    # A rare word whose hash is cut to that of another one shares its successors, but not its count.
-    seen = np.maximum(np.minimum(together, counts[context]) - DISCOUNT, 0) / np.maximum(counts[context], 1)
     chance = np.minimum(seen + left * single, 1)
-    known = np.flatnonzero((together > 0) & (tokens != END))  # pairs with a token after them
-    chance[known + 1] = (np.maximum(followed[known] - DISCOUNT, 0) + DISCOUNT * variety[known] * chance[known + 1]) / together[known]
+    known = np.flatnonzero((seen > 0) & (tokens != END))  # pairs with a token after them
+    chance[known + 1] = np.minimum(followed[known] + rest[known] * chance[known + 1], 1)
     score = np.log10(chance)
     base = np.log10((count + 1) / (model.tokens + types + 1))
     return {"n_tokens": sizes, "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),

@@ -170,6 +170,11 @@ def test_elias_fano_finds_every_number():
         assert (sequence.successor(queries) == np.searchsorted(x, queries)).all()
 
 
+def stored(chance):
+    """A probability as the trie keeps it: in steps of 1/1024 of its binary logarithm."""
+    return 2 ** (round(1024 * math.log2(chance)) / 1024) if chance else 0
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 24, 1 << 14])
 def test_trie_scores(docs, empty, monkeypatch, shard_bytes):
     monkeypatch.setattr(ngram_trie, "SHARD_BYTES", shard_bytes)
@@ -186,7 +191,11 @@ def test_trie_scores(docs, empty, monkeypatch, shard_bytes):
         if not before:
             return (max(counts[word,] - 0.75, 0) + 0.75 * types / (types + 1)) / total
         less = chance(word, before[1:])
-        return (max(counts[*before, word] - 0.75, 0) + 0.75 * different[before] * less) / counts[before] if counts[before] else less
+        if not counts[before]:
+            return less
+        rest = 0.75 * different[before] / counts[before]
+        share = max(counts[*before, word] - 0.75, 0) / counts[before]
+        return min(1, stored(share) + (stored(rest) if len(before) > 1 else rest) * less)
 
     for ws, r in zip(words, rows, strict=True):
         assert r.s.n_tokens == len(ws) - 1
@@ -205,11 +214,11 @@ def test_rare_pair_after_a_very_frequent_word_keeps_its_share(spark):
         ngram_trie.scores("text", model).alias("s")).collect())
     the, last, total = 30_000_000, 3000, 30_003_001
     single = (0.25 + 0.75 * 3 / 4) / total
-    share = 0.25 / the + 0.75 * 3 / the * single
-    stop = (last - 1 - 0.75) / the + 0.75 * 3 / the * (last - 0.75 + 0.75 * 3 / 4) / total
+    share = stored(0.25 / the) + 0.75 * 3 / the * single
+    stop = stored((last - 1 - 0.75) / the) + 0.75 * 3 / the * (last - 0.75 + 0.75 * 3 / 4) / total
     after_end = 0.25 + 0.75 * (last - 0.75 + 0.75 * 3 / 4) / total
     # No text starts with "the end" or ends after one word, so both fall back to pairs alike; "the end" was always the end.
-    assert pair - alone == pytest.approx(math.log10(share * (0.25 + 0.75 * after_end) / stop), abs=1e-6)
+    assert pair - alone == pytest.approx(math.log10(share * (0.25 + stored(0.75) * after_end) / stop), abs=1e-6)
 
 
 def test_language_of_held_out_documents(spark, data_dir, docs, empty):
