@@ -13,7 +13,6 @@ words of many documents at once.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
@@ -25,6 +24,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.storage import located, whole_file
 from footfall.llm.words import as_bytes, spaced_words, values, word_hashes
 
 #: Hashes of the marks before and after a text.
@@ -112,26 +112,18 @@ def lower_bound(low: np.ndarray, high: np.ndarray, below) -> np.ndarray:
     return low
 
 
-def _store(folder: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri("file://" + folder.removeprefix("file:").replace("//", "/") if folder.startswith(("/", "file:")) else folder)
-
-
 def write_level(folder: str, name: str, parts: dict[str, np.ndarray]) -> None:
     """Write arrays as one Arrow file; a task that runs twice replaces the file whole."""
-    store, path = _store(folder)
-    store.create_dir(path, recursive=True)
     lists = [pa.LargeListArray.from_arrays(pa.array([0, len(v)], pa.int64()), pa.array(v)) for v in parts.values()]
     batch = pa.RecordBatch.from_arrays(lists, list(parts))
-    draft = f"{path}/.{name}-{uuid.uuid4().hex}"
-    with store.open_output_stream(draft) as out, pa.ipc.new_file(out, batch.schema) as writer:
+    with whole_file(folder, name) as out, pa.ipc.new_file(out, batch.schema) as writer:
         writer.write_batch(batch)
-    store.move(draft, f"{path}/{name}")
 
 
 @lru_cache(maxsize=4096)
 def level(kind: type, folder: str, name: str):
     """A shard, mapped into memory where the folder is a mounted one; None if no word fell into it."""
-    store, path = _store(folder)
+    store, path = located(folder)
     if store.get_file_info(f"{path}/{name}").type != pafs.FileType.File:
         return None
     file = pa.memory_map(f"{path}/{name}") if isinstance(store, pafs.LocalFileSystem) else store.open_input_file(f"{path}/{name}")

@@ -1,11 +1,14 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy."""
 
 import collections
+import gzip
+import hashlib
 import math
 import random
 import re
 import tempfile
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -279,13 +282,74 @@ def test_batches_fill_their_budget(spark, empty):
     assert packing.packed(empty.selectExpr("doc_id", "1L n_tokens")).count() == 0
 
 
-def test_damage_in_a_replica_is_located(spark):
-    # Replicas made up for the test: one record changed, one lost.
-    pages = spark.range(5000).select(F.col("id").alias("position"), fixity.warc_record(F.col("id"), F.lit(None), F.lit("<p>")).alias("record"))
-    other = pages.where("position != 70").withColumn("record", F.when(F.col("position") == 4999, F.lit(b"?")).otherwise(F.col("record")))
-    both = pages.withColumn("replica", F.lit("a")).union(other.withColumn("replica", F.lit("b")))
-    assert [tuple(r) for r in fixity.damaged_records(both).orderBy("position").collect()] == [(70, 1, 1), (4999, 2, 2)]
-    assert fixity.damaged_records(both.limit(0)).count() == 0
+def test_damage_in_stored_archives_is_located(spark, monkeypatch):
+    monkeypatch.setattr(fixity, "FILE_BYTES", 20_000)
+    monkeypatch.setattr(fixity, "RANGE_BYTES", 500)
+    pages = spark.range(3000).select(F.when(F.col("id") > 4, F.col("id")).alias("page_id"), F.lit(None).cast("string").alias("url"),
+                                     F.concat(F.lit("<p>"), F.sha2(F.col("id").cast("string"), 256)).alias("html"), F.lit(1).alias("file"))
+    first, second = (tempfile.mkdtemp(prefix="footfall-test-") for _ in "ab")
+    fixity.write_archive(pages, first)
+    index = fixity.read_index(spark, first)
+    rows = sorted(index.collect(), key=lambda r: (r.file, r.offset))
+    stored = {r.file: bytearray(Path(first, fixity.file_name(r.file)).read_bytes()) for r in rows}
+    texts = [gzip.decompress(stored[r.file][r.offset : r.offset + r.length]).decode().split("<p>")[1].strip() for r in rows]
+    assert sorted(texts) == sorted(hashlib.sha256(str(i).encode()).hexdigest() for i in range(3000))
+    assert [r.page_id for r in rows] == [None] * 5 + list(range(5, 3000)) and len(stored) > 5
+    # Damage made up for the test: changed bytes, a file cut short, a lost file, and one record changed in both replicas.
+    both, changed, nameless = rows[700], rows[1500], rows[2]
+    cut = rows[-3:]
+    lost = next(k for k in stored if k not in {r.file for r in (both, changed, nameless, *cut)})
+
+    def flip(content, r):
+        content[r.offset + r.length // 2] ^= 1
+
+    flip(stored[both.file], both)
+    Path(first, fixity.file_name(both.file)).write_bytes(stored[both.file])
+    for r in (changed, nameless):
+        flip(stored[r.file], r)
+    del stored[cut[0].file][cut[0].offset + 9 :]
+    for k in stored.keys() - {lost}:
+        Path(second, fixity.file_name(k)).write_bytes(stored[k])
+    found = {(r.page_id, r.file, r.offset): r.damaged for r in fixity.damaged_records(index, {"a": first, "b": second}).collect()}
+    name = lambda r: (r.page_id, fixity.file_name(r.file), r.offset)
+    assert found == {name(r): ["b"] for r in (changed, nameless, *cut, *(r for r in rows if r.file == lost))} | {name(both): ["a", "b"]}
+    assert fixity.damaged_records(index, {"a": first}).count() == 1
+    nothing = tempfile.mkdtemp(prefix="footfall-test-")
+    fixity.write_archive(pages.limit(0), nothing)
+    assert fixity.damaged_records(fixity.read_index(spark, nothing), {"a": nothing}).count() == 0
+
+
+def test_repetitive_texts_match_in_bounded_steps(monkeypatch):
+    # Texts made up for the test: one word over and over, as in tables of zeros.
+    text = [b"0"] * 3000 + [b"1"] + [b"0"] * 500
+    items = [("zeros", b"0 " * 90), ("mixed", b"0 0 0 1 0 0"), ("short", b"1 0")]
+    whole = sorted(decontaminate.search([text, text[:40]], decontaminate.Benchmark(items, 5)))
+    monkeypatch.setattr(decontaminate, "_STEP", 1000)
+    assert sorted(decontaminate.search([text, text[:40]], decontaminate.Benchmark(items, 5))) == whole
+    assert decontaminate.covered([(start, n) for k, _, _, start, n in whole if k == 0]) == len(text)
+
+
+def test_benchmark_in_many_blocks(spark, docs, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 20)
+    items = spark.createDataFrame([(1, "the cat sat on the mat"), (2, "a b c a b c"), (3, None), (4, "not there")], "item_id long, text string")
+    found = docs.select("doc_id", decontaminate.benchmark_matches("text", items)["items"].alias("items")).where("size(items) > 0")
+    assert sorted(map(tuple, found.collect())) == [(4, ["1"]), (5, ["2"]), (5, ["2"])]
+
+
+def test_rows_without_conversation_id_are_one_conversation(spark):
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (3, 0, "assistant", "c")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat.best_branches(chat.threads(messages)).select("conv_id", chat.parsed_turns(F.col("formatted"))["text"]).collect()
+    assert sorted(map(tuple, found), key=str) == [(3, ["c"]), (None, ["a", "b"])]
+
+
+def test_packing_replaces_clashing_columns_and_spreads_rows_without_id(spark):
+    rows = spark.range(9000).selectExpr("cast(null as long) doc_id", "id % 9 n_tokens", "'x' bucket", "'y' block", "'z' id", "'w' row")
+    found = packing.packed(rows, buckets=2, budget=100)
+    assert found.columns == ["doc_id", "n_tokens", "block", "id", "row", "bucket", "padded_length", "batch", "slot"]
+    table = found.toPandas()
+    assert len(table) == 9000 and not table.duplicated(["bucket", "batch", "slot"]).any()
+    assert set(table.block) == {"y"} and set(table.row) == {"w"}
 
 
 def test_numerals_are_not_letters():
