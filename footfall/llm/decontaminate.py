@@ -3,21 +3,26 @@
 Each task sorts the suffixes of its own documents, shard by shard, and looks up
 every suffix of the benchmark items by binary search.  Only stretches of
 training text whose words all occur in the benchmark can hold a match, so only
-their suffixes are sorted.  The benchmark is sent to the tasks in blocks of
-bounded size; documents never move.
+their suffixes are sorted.  The benchmark lies in the shared folder in blocks of
+bounded size, and a task holds one of them at a time; documents never move.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.words import as_bytes, letter_words, values
+from footfall.streaming.workspace import new_run
 
 #: Bytes of benchmark text in one block, and of training text in one shard.
 BLOCK_BYTES = 8 << 20
@@ -112,10 +117,9 @@ def search(texts: list[list[bytes]], benchmark: Benchmark) -> Iterator[tuple[int
         return
     # Windows of an item stay together, so that a match is never cut.
     groups = np.cumsum(high[found] - low[found]) // _STEP
-    for part in np.split(found, np.flatnonzero(np.diff(groups) * (np.diff(benchmark.item[found]) != 0)) + 1):
-        counts = high[part] - low[part]
-        query = np.repeat(part, counts)
-        start = source[suffixes.order[np.repeat(low[part] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]]
+    parts = np.split(found, np.flatnonzero(np.diff(groups) * (np.diff(benchmark.item[found]) != 0)) + 1)
+    starts = source[suffixes.order]
+    for query, start in chain.from_iterable(_occurrences(p, low[p], high[p], benchmark, starts) for p in parts):
         order = np.lexsort((start, start - benchmark.offset[query], benchmark.item[query]))
         query, start = query[order], start[order]
         new = np.ones(len(query), bool)
@@ -128,6 +132,38 @@ def search(texts: list[list[bytes]], benchmark: Benchmark) -> Iterator[tuple[int
                        (start[last] - start[first] + benchmark.width[query[last]]).tolist(), strict=True)
 
 
+def _listed(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of some ranges, and the range of each."""
+    sizes = high - low
+    each = np.repeat(np.arange(len(low)), sizes)
+    return np.arange(len(each)) + (low - np.cumsum(sizes) + sizes)[each], each
+
+
+def _occurrences(windows: np.ndarray, low: np.ndarray, high: np.ndarray, benchmark: Benchmark,
+                 starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows and where they start in the text, given their ranges in ``starts``.
+
+    Repetitive items can occur in a repetitive text at nearly every place.
+    They are taken in bands of distance between both starts: a match lies in
+    one band, and each window starts at most once at each distance.
+    """
+    if (high - low).sum() <= 2 * _STEP:
+        at, each = _listed(low, high)
+        yield windows[each], starts[at]
+        return
+    ranges, which = np.unique(np.stack([low, high]), axis=1, return_inverse=True)
+    at, each = _listed(*ranges)
+    reach = int(starts.max()) + 2
+    places = np.sort(each * reach + starts[at])  # the starts of each range in ascending order
+    offset = benchmark.offset[windows]
+    band = max(1, _STEP // len(windows))
+    for distance in range(-int(offset.max()), reach, band):
+        edges = (np.searchsorted(places, which * reach + np.clip(offset + d, 0, reach - 1)) for d in (distance, distance + band))
+        at, each = _listed(*edges)
+        if len(at):
+            yield windows[each], places[at] % reach
+
+
 def covered(spans: list[tuple[int, int]]) -> int:
     """Words in the union of (start, length) spans."""
     total, end = 0, 0
@@ -149,17 +185,20 @@ def _shards(texts: pa.Array) -> Iterator[list[list[bytes]]]:
         yield held
 
 
-def benchmark_blocks(benchmark: DataFrame, id_col: str, text_col: str, window: int) -> list:
-    """Broadcasts of the benchmark, each of at most ``BLOCK_BYTES`` of text (or one item)."""
-    context, blocks, held, size = benchmark.sparkSession.sparkContext, [], [], 0
-    rows = benchmark.select(F.col(f"`{id_col}`").cast("string"), as_bytes(F.col(f"`{text_col}`")))
-    for item, text in rows.toLocalIterator():
-        if held and size + len(text or b"") > BLOCK_BYTES:
-            blocks.append(context.broadcast(Benchmark(held, window)))
-            held, size = [], 0
-        held.append((item, bytes(text or b"")))
-        size += len(text or b"")
-    return [*blocks, context.broadcast(Benchmark(held, window))] if held else blocks
+def benchmark_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> list[str]:
+    """Files in the shared folder with all items, each of about ``BLOCK_BYTES`` of text."""
+    spark, folder = benchmark.sparkSession, new_run(benchmark.sparkSession, "benchmark")
+    rows = benchmark.select(F.col(f"`{id_col}`").cast("string").alias("id"), as_bytes(F.col(f"`{text_col}`")).alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows.repartition(math.ceil(size / BLOCK_BYTES) or 1).write.parquet(folder)
+    return sorted(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+
+
+@lru_cache(maxsize=1)
+def _block(file: str, window: int) -> Benchmark:
+    store, path = pafs.FileSystem.from_uri(file)
+    rows = pq.read_table(path, filesystem=store)
+    return Benchmark([(i, t or b"") for i, t in zip(rows["id"].to_pylist(), rows["text"].to_pylist(), strict=True)], window)
 
 
 def benchmark_matches(text: Column | str, benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text",
@@ -173,16 +212,17 @@ def benchmark_matches(text: Column | str, benchmark: DataFrame, id_col: str = "i
     longest match starts in the item and in the text, in words.  A null or
     empty text has no words, and an empty benchmark hits nothing.
     """
-    blocks = benchmark_blocks(benchmark, id_col, text_col, window)
+    blocks = benchmark_blocks(benchmark, id_col, text_col)
 
     @F.arrow_udf(RESULT)
     def scan(texts: pa.Array) -> pa.Array:
         out = []
         for shard in _shards(texts):
             rows = [{"n_words": len(t), "n_hit": 0, "items": [], "matches": []} for t in shard]
-            for block in blocks:
-                for k, item, item_start, start, length in search(shard, block.value):
-                    rows[k]["matches"].append({"item_id": block.value.ids[item], "item_start": item_start,
+            for file in blocks:
+                block = _block(file, window)
+                for k, item, item_start, start, length in search(shard, block):
+                    rows[k]["matches"].append({"item_id": block.ids[item], "item_start": item_start,
                                                "start": start, "length": length})
             for row in rows:
                 if row["matches"]:
