@@ -73,11 +73,12 @@ def best_branches(messages: DataFrame, branches: int = 1, template: Template = T
     """The ``branches`` best paths of each reply tree, one formatted conversation in each row.
 
     Takes conv_id, node, parent, role, text and score; (conv_id, node) is
-    unique and not null.  A path's score is the sum over its messages, null
+    unique and node not null.  Rows without a conv_id are one conversation.  A path's score is the sum over its messages, null
     counting 0; ties go to the smaller leaf.  Returns conv_id, leaf, rank,
     formatted, and loss_spans: start and length in UTF-8 bytes of the texts
     that the model learns to write.  Null and empty texts become empty turns.
     """
+    messages = messages.withColumn("conv_id", F.struct("conv_id"))  # as a field, null equals null in joins
     scored = root_to_leaf_paths(messages).join(messages.select("conv_id", "node", "score"), ["conv_id", "node"])
     order = Window.partitionBy("conv_id").orderBy(F.desc("total"), "leaf")
     chosen = (scored.groupBy("conv_id", "leaf").agg(F.sum(F.coalesce("score", F.lit(0.0))).alias("total"))
@@ -93,7 +94,7 @@ def best_branches(messages: DataFrame, branches: int = 1, template: Template = T
     listed = placed.groupBy("conv_id", "leaf", "rank").agg(F.sort_array(F.collect_list(F.struct(
         "start", F.octet_length("body").cast("long").alias("length"), "learned",
         F.concat("head", "body", F.lit(template.closing)).alias("turn")))).alias("turns"))
-    return listed.select("conv_id", "leaf", "rank", F.array_join("turns.turn", "").alias("formatted"),
+    return listed.select("conv_id.conv_id", "leaf", "rank", F.array_join("turns.turn", "").alias("formatted"),
                          F.transform(F.filter("turns", lambda t: t["learned"]),
                                      lambda t: F.struct(t["start"].alias("start"), t["length"].alias("length")))
                          .alias("loss_spans"))

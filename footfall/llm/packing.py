@@ -10,6 +10,8 @@ from footfall.llm.prefix import running_sums
 
 #: Documents of a bucket that are numbered together.
 BLOCK_ROWS = 1 << 12
+#: Columns that packing adds.
+ADDED = ("bucket", "padded_length", "batch", "slot")
 
 
 def best_buckets(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -59,19 +61,24 @@ def packed(rows: DataFrame, id_col: str = "doc_id", length_col: str = "n_tokens"
     Rows of a bucket are padded to padded_length; a batch takes as many as
     ``budget`` tokens allow.  A longer row makes a batch by itself.  A null
     length counts as 0.  Batches count from 0 in each bucket, mix the rows in
-    hashed order of id, and are full but for the last.
+    hashed order of id, and are full but for the last.  Columns of ``rows``
+    that are named like an added one give way to it.
     """
-    rows = rows.checkpoint()
-    n = F.coalesce(F.col(length_col), F.lit(0)).cast("long")
-    table = rows.groupBy(n.alias("length")).agg(F.count("*").alias("n")).orderBy("length").toPandas()  # one row for each distinct length
+    row_id = F.col(f"`{id_col}`")
+    # Rows without an id are told apart by their place, so that they spread over all blocks.
+    mixed = F.xxhash64(row_id, F.when(row_id.isNull(), F.monotonically_increasing_id()))
+    kept = [F.col(f"`{c}`") for c in rows.columns if c not in ADDED]
+    rows = rows.select(F.struct(*kept).alias("doc"), row_id.alias("id"), mixed.alias("mixed"),
+                       F.coalesce(F.col(f"`{length_col}`"), F.lit(0)).cast("long").alias("length")).checkpoint()
+    n = F.col("length")
+    table = rows.groupBy("length").agg(F.count("*").alias("n")).orderBy("length").toPandas()  # one row for each distinct length
     edges = best_buckets(table.length.to_numpy(), table.n.to_numpy(), buckets) or [0]
     blocks = max(1, int(table.n.sum()) // BLOCK_ROWS)
     bucket = sum((F.when(n > e, 1).otherwise(0) for e in edges[:-1]), F.lit(0))
-    mixed = F.xxhash64(F.col(f"`{id_col}`"))
-    placed = rows.withColumns({"bucket": bucket, "block": F.pmod(mixed, F.lit(blocks)), "mixed": mixed})
-    numbered = running_sums(placed, ["bucket"], [F.col("mixed"), F.col(f"`{id_col}`")], {"row": F.lit(1)})
+    placed = rows.withColumns({"bucket": bucket, "block": F.pmod("mixed", F.lit(blocks))})
+    numbered = running_sums(placed, ["bucket"], [F.col("mixed"), F.col("id")], {"row": F.lit(1)})
     padded = F.element_at(F.array(*map(F.lit, edges)), F.col("bucket") + 1).cast("long")
     rows_each = F.greatest(F.floor(F.lit(budget) / F.greatest("padded_length", F.lit(1))), F.lit(1))
     return numbered.withColumn("padded_length", padded).select(
-        *(F.col(f"`{c}`") for c in rows.columns), "bucket", "padded_length",
+        "doc.*", "bucket", "padded_length",
         F.floor(F.col("row") / rows_each).alias("batch"), (F.col("row") % rows_each).cast("int").alias("slot"))
