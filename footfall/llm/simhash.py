@@ -180,7 +180,9 @@ def best_parts(prints: DataFrame, distance: int) -> list[tuple[int, int]]:
     keys = F.array(*(F.struct(F.lit(i).alias("i"), F.col("fp").bitwiseAND(F.lit(_signed(mask))).alias("key"))
                      for i, (_, _, mask) in enumerate(flat)))
     groups = prints.select(F.explode(keys).alias("e")).groupBy("e.i", "e.key").count()
-    same = dict(groups.groupBy("i").agg(F.sum(F.col("count").cast("double") * (F.col("count") - 1) / 2)).collect())
+    # Members of large buckets are not compared in pairs, so each costs one row.
+    n = F.col("count").cast("double")
+    same = dict(groups.groupBy("i").agg(F.sum(F.when(n <= DENSE, n * (n - 1) / 2).otherwise(n))).collect())
     ones = np.diag(together) / max(count, 1)
     found = []
     for masks in choices.values():
@@ -233,7 +235,7 @@ def correlated_parts(together: np.ndarray, parts: int) -> list[int]:
 def candidate_costs(mask: int, ones: np.ndarray, count: int, same: float, most: int) -> list[float]:
     """Expected candidates plus probes of a part for each threshold from -1 (left out) to ``most``.
 
-    ``same`` is the counted number of pairs that agree in the whole part.
+    ``same`` is the counted number of candidates that agree in the whole part.
     Pairs at a greater distance are estimated from each bit's own share.
     """
     at = np.zeros(most + 2)
