@@ -1,4 +1,8 @@
-"""The whole system in one plan: from captures and probes to what the screens show."""
+"""The whole system in one run: from captures and probes to what the screens show.
+
+Several jobs read the messages that sensors and audience counts publish.  As on
+the topic log, each message is made once and stored, and its readers share it.
+"""
 
 from __future__ import annotations
 
@@ -16,16 +20,28 @@ def all_probes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "probes").unionByName(frames.frames_to_probes(read_table(spark, root, "frames")))
 
 
+def published(spark: SparkSession, log_rows: DataFrame, path: str) -> DataFrame:
+    """Store messages, classified and decoded, in the new table ``path`` and return them as jobs read them from the log."""
+    log = messages.ingest_view(messages.normalize(log_rows))
+    log.write.parquet(path)
+    return spark.read.schema(log.schema).parquet(path)
+
+
 def snapshot_messages(probes: DataFrame) -> DataFrame:
-    """The messages that the sensors publish for these probes, as the log would hold them."""
-    return messages.normalize(messages.as_log_rows(jobs.snapshots_of(probes), ["site", "serial", "ts", "routing_key"]))
+    """The messages that the sensors publish for these probes."""
+    return messages.as_log_rows(jobs.snapshots_of(probes), ["site", "serial", "ts", "routing_key"])
 
 
-def screens(spark: SparkSession, root: str, log: DataFrame, k: int = 10) -> DataFrame:
-    """What each display shows for the audiences in these snapshot messages, with the request that brought it."""
-    reg, displays = read_registry(spark, root), read_table(spark, root, "displays")
+def count_messages(spark: SparkSession, root: str, log: DataFrame) -> DataFrame:
+    """The count lists that are published for the audiences in these snapshot messages."""
+    reg = read_registry(spark, root)
     counts = jobs.counts_of(log, registry.device_types(reg.devices, reg.persons, reg.person_types))
-    lists = messages.normalize(messages.as_log_rows(messages.count_encode(counts), ["routing_key", "window_start"]))
+    return messages.as_log_rows(messages.count_encode(counts), ["routing_key", "window_start"])
+
+
+def screens(spark: SparkSession, root: str, lists: DataFrame, k: int = 10) -> DataFrame:
+    """What each display shows for these count lists, with the request that brought it."""
+    displays = read_table(spark, root, "displays")
     slotted = messages.slotted_counts(lists)
     shown = playlist.visible_playlist(playlist.display_playlists(
         slotted, displays, read_table(spark, root, "responses"), read_table(spark, root, "assets")), k)
@@ -37,14 +53,14 @@ def screens(spark: SparkSession, root: str, log: DataFrame, k: int = 10) -> Data
 def captures_to_screens(spark: SparkSession, root: str) -> DataFrame:
     """Run the system over stored frames and probes.
 
-    Damaged frames, the visit history and its rejects are written to tables of
-    a new run; the result is what the screens show.
+    Damaged frames, the published messages, the visit history and its rejects
+    are written to tables of a new run; the result is what the screens show.
     """
     out = new_run(spark, "whole_system")
     writers.append_new(spark, frames.frame_rejects(read_table(spark, root, "frames")), f"{out}/frame_rejects", ["seq"])
-    log = snapshot_messages(all_probes(spark, root))
+    log = published(spark, snapshot_messages(all_probes(spark, root)), f"{out}/snapshots")
     parsed = history.parse_history(log)
     resolved = history.resolved_sightings(parsed, read_registry(spark, root))
     writers.append_visits(spark, history.stamped_visits(resolved), f"{out}/history")
     writers.append_rejects(spark, history.sighting_rejects(parsed, resolved), parsed, f"{out}/quarantine")
-    return screens(spark, root, log)
+    return screens(spark, root, published(spark, count_messages(spark, root, log), f"{out}/count_lists"))
