@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.llm.storage import located, whole_file
@@ -33,6 +33,8 @@ LOWER = np.uint64(0xFFFFFFFF)
 #: Bytes of text whose words a task counts or looks up at once, and of training text in a shard.
 CHUNK_BYTES = 6 << 20
 SHARD_BYTES = 16 << 20
+#: Each of so many passes over the text counts the triples of one part of the shards, so that only these lie on disk at a time.
+PASSES = 2
 #: Taken off each count and given to words that did not follow (absolute discounting).
 DISCOUNT = 0.75
 #: Steps in which each halving of a probability is stored.  Two bytes reach down to 2**-63, below the share of any count.
@@ -272,9 +274,10 @@ def _summed_triples(pairs: np.ndarray, after: np.ndarray, counts: np.ndarray) ->
     return each[keys >> np.uint64(32)], (keys & LOWER).astype("<u4"), counts
 
 
-def _packed_counts(texts: DataFrame, shards: int, triples: bool) -> DataFrame:
+def _packed_counts(texts: DataFrame, shards: int, triples: bool, turn: int = 0, turns: int = 1) -> DataFrame:
     """Counts of words or triples as (shard, keys, after, counts), one row for each chunk of text and shard.
 
+    Only shards whose number leaves ``turn`` when divided by ``turns`` are counted.
     Keys are sorted and stored byte by byte, the first bytes of all keys
     together, since these compress well.
     """
@@ -284,7 +287,10 @@ def _packed_counts(texts: DataFrame, shards: int, triples: bool) -> DataFrame:
             for chunk in _chunks(batch.column(0)):
                 keys, before, after, _ = _tokens(chunk)
                 keys, shard = _pairs(keys, before, shards) if triples else (keys, keys % np.uint64(shards))
-                order = np.argsort(shard, kind="stable")
+                mine = np.flatnonzero(shard % np.uint64(turns) == turn)
+                if not len(mine):
+                    continue
+                order = mine[np.argsort(shard[mine], kind="stable")]
                 keys, after, shard = keys[order], after[order] >> np.uint64(32), shard[order]
                 rows = []
                 for a, b in pairwise([*_starts(shard), len(shard)]):
@@ -306,6 +312,17 @@ def _joined(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     return table["shard"][0].as_py(), keys, after, counts.astype(np.int64)
 
 
+def _written(shards: DataFrame) -> list[Row]:
+    """Run a job that writes shards and return its summary, one row for each; the counts that it shuffled leave the disk at once."""
+    conf, key = shards.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return shards.collect()
+    finally:
+        conf.set(key, before)
+
+
 def build(docs: DataFrame, folder: str, text_col: str = "text") -> Model:
     """Count all texts and write the trie under ``folder``, which all executors must share.
 
@@ -331,9 +348,10 @@ def build(docs: DataFrame, folder: str, text_col: str = "text") -> Model:
         return pa.table({"types": [len(pairs)], "tokens": [shard]})
 
     one = _packed_counts(texts, shards, triples=False)
-    made = one.groupBy("shard").applyInArrow(words, summary).collect()  # one row for each shard
-    more = _packed_counts(texts, shards, triples=True)
-    more.groupBy("shard").applyInArrow(successors, summary).collect()
+    made = _written(one.groupBy("shard").applyInArrow(words, summary))
+    for turn in range(PASSES):
+        more = _packed_counts(texts, shards, triples=True, turn=turn, turns=PASSES)
+        _written(more.groupBy("shard").applyInArrow(successors, summary))
 
     def followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(b.column(0).to_pylist() for b in batches):

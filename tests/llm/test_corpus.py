@@ -7,6 +7,7 @@ import math
 import random
 import re
 import tempfile
+import time
 import zlib
 from pathlib import Path
 
@@ -209,6 +210,22 @@ def test_trie_scores(docs, empty, monkeypatch, shard_bytes):
     assert all(r.s.n_known == 0 for r in docs.select(ngram_trie.scores("text", nothing).alias("s")).collect())
 
 
+def test_counts_leave_the_disk_once_the_shards_are_written(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        names = (files.apply(i).getName() for i in range(files.size()))
+        return {n.split("_")[1] for n in names if n.startswith("shuffle_") and n.endswith(".data")}
+
+    docs, before = spark.createDataFrame([("one two three",), ("one two",)], "text string"), shuffled()
+    ngram_trie.build(docs, tempfile.mkdtemp(prefix="footfall-test-"))
+    until = time.monotonic() + 20  # files are removed in the background
+    while (left := shuffled() - before) and time.monotonic() < until:
+        time.sleep(0.2)
+    assert len(left) <= 1  # only the sizes of the texts, one row for each task
+
+
 def test_rare_pair_after_a_very_frequent_word_keeps_its_share(spark):
     # Texts made up for the test: "the" occurs 30 million times, once before "end".
     docs = spark.range(3000).select(F.concat(F.repeat(F.lit("the "), F.lit(10_000)), F.when(F.col("id") == 7, "end").otherwise("")).alias("text"))
