@@ -214,9 +214,7 @@ def test_counts_leave_the_disk_once_the_shards_are_written(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
     def shuffled():
-        files = disk.getAllFiles()
-        names = (files.apply(i).getName() for i in range(files.size()))
-        return {n.split("_")[1] for n in names if n.startswith("shuffle_") and n.endswith(".data")}
+        return {f.name.split("_")[1] for folder in disk.localDirsString() for f in Path(folder).glob("*/shuffle_*.data")}
 
     docs, before = spark.createDataFrame([("one two three",), ("one two",)], "text string"), shuffled()
     ngram_trie.build(docs, tempfile.mkdtemp(prefix="footfall-test-"))
