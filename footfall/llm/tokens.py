@@ -8,6 +8,7 @@ import re
 import zlib
 from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -63,48 +64,67 @@ class Encoder:
 
     Tokenizers that drop white space and normalise letter by letter give a
     text the ids of its words in turn.  For those, the ids of frequent words
-    are kept, and a full stop or comma after a word is encoded by itself.
-    Any other tokenizer gets whole texts.
+    are kept.  Letters are lowered first if the tokenizer does so too, and
+    marks at the end of a word are encoded by themselves, so that a word is
+    looked up in one spelling.  Any other tokenizer gets whole texts.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.by_word = _drops_space(self.tokenizer)
-        self.ids, self.spelled = Kept(CACHED_BYTES), Kept(CACHED_BYTES // 4)
+        self.ids = Kept(CACHED_BYTES)
         self.letters = _letters(self.tokenizer) if self.by_word else {}
-        self.marks = {m: self._whole(m) for m in ".,"} if self.by_word else {}
         self.table = str.maketrans(self.letters)
         self.plain = re.compile(f"[{''.join(self.letters) or '^\\s\\S'}]+").fullmatch
+        self.lowers = self.by_word and self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
+        self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        marks = _marks(self.tokenizer) if self.by_word else ""
+        mark = f"[{re.escape(marks)}]"
+        self.marks = re.compile(f"{mark}(?<=[A-Za-z].){mark}*+(?!\\S)".encode()) if marks else None
 
     def encode(self, text: bytes) -> bytes:
         if not self.by_word:
             return self._whole(text.decode())
-        words = text.split()
+        words = self._one_spelling(text).split()
         found = list(map(self.ids.new.get, words))
         if None in found:
             found = [x or self._word(w) for w, x in zip(words, found, strict=True)]
         return b"".join(found)
 
+    def _one_spelling(self, text: bytes) -> bytes:
+        """A text with the same ids, in lower case and with spaces before final marks where that is safe."""
+        line = text.decode()
+        low = line.lower()
+        if any(t in low for t in self.added):
+            return text
+        # Accents that are still apart could join a small letter only, and a final sigma has a small letter of its own.
+        if self.lowers and "Σ" not in line and is_normalized("NFC", line) and is_normalized("NFC", low):
+            text = low.encode()
+        return self.marks.sub(rb" \g<0>", text) if self.marks else text
+
     def _word(self, word: bytes) -> bytes:
         """Ids of a word that is not in use; one of plain letters needs only the last step of the tokenizer."""
         found = self.ids.get(word)
         if found is None:
             text = word.decode()
-            mark = self.marks.get(text[-1], b"")
-            letters = text[:-1] if mark else text
-            found = self.ids.put(word, self._spelled(letters) + mark if self.plain(letters) else self._whole(text))
+            found = self.ids.put(word, self._spelled(text) if self.plain(text) else self._whole(text))
         return found
 
     def _spelled(self, letters: str) -> bytes:
-        spelled = letters.translate(self.table)
-        return self.spelled.get(spelled) or self.spelled.put(
-            spelled, array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes())
+        return array("I", [t.id for t in self.model.tokenize(letters.translate(self.table))]).tobytes()
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def _marks(tokenizer: Tokenizer) -> str:
+    """ASCII marks that the tokenizer cuts off the end of a word, alone and in a row."""
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str
+    apart = [m for m in map(chr, range(0x21, 0x7F)) if not m.isalnum() and [x[1] for x in pieces(f"a{m}{m}")] == [(0, 1), (1, 3)]]
+    return "".join(apart)
+
+
 def _letters(tokenizer: Tokenizer) -> dict[str, str]:
     """How the tokenizer's model gets to see each Latin letter, for letters that stay single words."""
     seen = {}

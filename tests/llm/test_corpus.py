@@ -164,6 +164,16 @@ def test_encoder_equals_whole_texts(name):
         assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == ids
 
 
+def test_words_are_looked_up_in_one_spelling():
+    encoder = tokens.Encoder(tokens.tokenizer_file("word_bpe_49k.json"))
+    for text in ["The tale, THE TALE. the tale", "H\u0331 a\u0301, A\u0301.", "a.' It's $$$ b$$$, <|endoftext|>. Σ ΑΣ. x"]:
+        encoder.ids = tokens.Kept(1 << 20)
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == ids
+        if text.startswith("The"):
+            assert set(encoder.ids.new) == {b"the", b"tale", b",", b"."}
+
+
 def test_elias_fano_finds_every_number():
     draw = np.random.default_rng(1)
     for n, bits in ((1, 63), (50, 63), (5000, 32), (3000, 13)):
