@@ -318,7 +318,7 @@ def _written(shards: DataFrame) -> list[Row]:
     before = conf.get(key)
     conf.set(key, "true")
     try:
-        return shards.collect()
+        return shards.select("*").collect()  # the setting counts for frames that are made under it
     finally:
         conf.set(key, before)
 

@@ -234,6 +234,20 @@ def test_counts_leave_the_disk_once_the_shards_are_written(spark):
     assert len(left) <= 1  # only the sizes of the texts, one row for each task
 
 
+def test_counts_leave_the_disk_while_their_frame_is_in_use(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {f.name for folder in disk.localDirsString() for f in Path(folder).glob("*/shuffle_*.data")}
+
+    counts, before = spark.range(1000).groupBy(F.col("id") % 7).count(), shuffled()
+    assert len(ngram_trie._written(counts)) == 7
+    until = time.monotonic() + 10  # files are removed in the background
+    while (left := shuffled() - before) and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not left and counts.columns  # the frame still exists
+
+
 def test_rare_pair_after_a_very_frequent_word_keeps_its_share(spark):
     # Texts made up for the test: "the" occurs 30 million times, once before "end".
     docs = spark.range(3000).select(F.concat(F.repeat(F.lit("the "), F.lit(10_000)), F.when(F.col("id") == 7, "end").otherwise("")).alias("text"))
