@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.operators import audience, presence, registry
-from footfall.plans import jobs
+from footfall.plans import jobs, writers
 from footfall.sources.tables import read_registry
 from footfall.streaming import content, watch
 from footfall.streaming import jobs as streams
@@ -135,6 +137,55 @@ def test_heartbeats_are_published_once_over_restarts(spark, scratch):
     assert expected == set(rows) and log.select("msg_id").distinct().count() == len(rows)
 
 
+def test_the_last_minutes_are_published_without_making_the_others_again(spark, scratch, monkeypatch):
+    out, ckpt, root = f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/tables"
+    probes(spark, [(1, "s1", "hall", 52, "a"), (2, "s1", "hall", 660, "b"), (3, "s2", "hall", 55, "x")]).coalesce(1).write.parquet(
+        f"{root}/probes.parquet")
+    streams.wait_for(streams.start_heartbeats(spark, root, out, ckpt, grace_s=60))
+    before, made, append = streams.published_log(spark, out).count(), [], writers.append_to_log
+
+    def counted(session, rows, *more):
+        made.append(rows.count())
+        append(session, rows, *more)
+
+    monkeypatch.setattr(writers, "append_to_log", counted)
+    streams.publish_all_heartbeats(spark, out)
+    after = streams.published_log(spark, out).count()
+    assert 0 < before < after == streams.heartbeat_view(spark, out).count()
+    assert sum(made) == after - before
+
+
+def test_no_minute_is_lost_when_the_grace_period_changes(spark, scratch):
+    out, ckpt, root = f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/tables"
+    for seq, second, grace_s in ((1, 52, 60), (2, 900, 600), (3, 1500, 60), (4, 1600, 900)):
+        probes(spark, [(seq, "s1", "hall", second, "a")]).coalesce(1).write.mode("append").parquet(f"{root}/probes.parquet")
+        streams.wait_for(streams.start_heartbeats(spark, root, out, ckpt, grace_s=grace_s))
+    streams.publish_all_heartbeats(spark, out)
+    sent = sorted((r.ts, r.routing_key) for r in streams.published_log(spark, out).collect())
+    assert sent == sorted((r.ts, r.routing_key) for r in streams.heartbeat_view(spark, out).collect())
+
+
+def test_publishing_all_includes_a_micro_batch_that_failed(spark, scratch, monkeypatch):
+    out, ckpt, root = f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/tables"
+
+    def run(rows):
+        probes(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/probes.parquet")
+        streams.wait_for(streams.start_heartbeats(spark, root, out, ckpt, grace_s=60))
+
+    def fail(*_):
+        raise OSError("no space left")
+
+    run([(1, "s1", "hall", 200, "a"), (2, "s1", "hall", 900, "b")])
+    with monkeypatch.context() as m:
+        m.setattr(streams, "_publish_ticks", fail)
+        with pytest.raises(StreamingQueryException):
+            # An earlier minute of a known sensor, and a sensor heard for the first time.
+            run([(3, "s1", "hall", 70, "c"), (4, "s2", "hall", 130, "x")])
+    streams.publish_all_heartbeats(spark, out)
+    sent = sorted((r.ts, r.routing_key, bytes(r.body).decode()) for r in streams.published_log(spark, out).collect())
+    assert sent == sorted((r.ts, r.routing_key, r.body) for r in streams.heartbeat_view(spark, out).collect())
+
+
 def test_playlist_stream_equals_batch(spark, data_dir, scratch):
     src, table_root = str(data_dir / "sf0.001"), f"{scratch}/tables"
     _split_table(spark, src, table_root, "messages", 3)
