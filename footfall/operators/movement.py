peak_crowd: make the sessions once and count them in one pass

Symptom: Shuffles wrote and read several times what the probes take on disk.
Evidence: Arrivals, departures and midnights each made the sessions anew, and so did the two readers of their sum, which were then joined. For 4,042,301 probes, 112 MB of shuffle were written and 275 MB read.
Fix: Each session gives its arrival and departure at once. Every block of time yields its own peak and its change, so the crowd that was there before is added to one row for each block, without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 690 -> 324 s, shuffle 1.26 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 705 -> 319 MB; at 6 GB of input CPU 2685 -> 1122 s, shuffle 8.11 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 840 -> 537 MB; with hot keys, at 1 GB of input CPU 714 -> 308 s, shuffle 1.26 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 638 -> 319 MB.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.timing import plus_seconds, utc_day, utc_hour, window_start
 
+DAY_S = 86_400
+
 #: How much of a forecast may come from the same hour of other days; the rest is the site's mean.
 WEIGHTS = [i / 10 for i in range(11)]
 
@@ -73,24 +75,33 @@ def peak_crowd(sessions: DataFrame, block_s: int = 900) -> DataFrame:
     A device is there from session_start to session_end, both included.  The
     crowd is the running sum of arrivals less departures: within blocks of
     ``block_s`` seconds, and over the blocks before, so that no task sorts all
-    the sessions of a busy site.
+    the sessions of a busy site.  No block reaches over midnight.
     """
-    first, last = utc_day("session_start"), utc_day("session_end")
-    arrivals = sessions.select("site", F.col("session_start").alias("at"), F.lit(1).alias("came"), F.lit(0).alias("left"))
-    departures = sessions.select("site", F.col("session_end").alias("at"), F.lit(0).alias("came"), F.lit(1).alias("left"))
+    changes = sessions.where(F.col("site").isNotNull()).select("site", F.inline(F.array(
+        F.struct(F.col("session_start").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("session_end").alias("at"), F.lit(-1).alias("change"))))).withColumn(
+        "block", F.greatest(window_start("at", block_s), window_start("at", DAY_S)))
+    # Who leaves at an instant is still there at that instant: arrivals come first, and a departure is not yet taken off.
+    within = Window.partitionBy("site", "block").orderBy("at", F.desc("change")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    crowd = F.sum("change").over(within) - F.least("change", F.lit(0))
+    blocks = (changes.select("site", "block", "change", _peak(crowd, F.col("at")).alias("most"))
+              .groupBy("site", "block").agg(F.sum("change").alias("net"), F.max("most").alias("most")))
+    order = Window.partitionBy("site").orderBy("block")
+    after = F.sum("net").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    blocks = blocks.select("site", "most", "net", after.alias("after"), utc_day("block").alias("day"),
+                           utc_day(F.lead("block").over(order)).alias("next_day"))
+    in_block = F.struct("day", F.struct((F.col("after") - F.col("net") + F.col("most.n")).alias("n"), "most.earliest").alias("peak"))
     # Who stays over midnight is there when the day begins.
-    midnights = sessions.where(first < last).select(
-        "site", F.explode(F.sequence(F.date_add(first, 1), last)).alias("day")).distinct().select(
-        "site", F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86_400).alias("at"), F.lit(0).alias("came"), F.lit(0).alias("left"))
-    changes = (arrivals.union(departures).union(midnights).groupBy("site", "at")
-               .agg(F.sum("came").alias("came"), F.sum("left").alias("left")).withColumn("block", window_start("at", block_s)))
-    before = Window.partitionBy("site").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = changes.groupBy("site", "block").agg(F.sum(F.col("came") - F.col("left")).alias("net")).select(
-        "site", "block", F.coalesce(F.sum("net").over(before), F.lit(0)).alias("there"))
-    within = Window.partitionBy("site", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Who leaves at an instant is still there at that instant.
-    crowd = F.col("there") + F.sum(F.col("came") - F.col("left")).over(within) + F.col("left")
-    counted = changes.join(blocks, ["site", "block"]).select("site", utc_day("at").alias("day"), "at", crowd.alias("n"))
-    most = F.max(F.struct("n", (-F.unix_micros("at")).alias("earliest"))).alias("m")
-    return counted.groupBy("site", "day").agg(most).select(
-        "site", "day", F.col("m.n").alias("peak"), F.timestamp_micros(-F.col("m.earliest")).alias("peak_at"))
+    midnights = F.when((F.col("after") > 0) & (F.col("day") < F.col("next_day")), F.transform(
+        F.sequence(F.date_add("day", 1), F.col("next_day")),
+        lambda day: F.struct(day.alias("day"), _peak(F.col("after"), F.timestamp_seconds(
+            F.unix_date(day).cast("bigint") * DAY_S)).alias("peak")))).otherwise(F.array())
+    return (blocks.select("site", F.inline(F.concat(F.array(in_block), midnights)))
+            .groupBy("site", "day").agg(F.max("peak").alias("peak"))
+            .select("site", "day", F.col("peak.n").alias("peak"), F.timestamp_micros(-F.col("peak.earliest")).alias("peak_at")))
+
+
+def _peak(n: Column, at: Column) -> Column:
+    """A crowd and its time; the greatest one is the first of the largest crowds."""
+    return F.struct(n.alias("n"), (-F.unix_micros(at)).alias("earliest"))

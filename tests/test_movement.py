@@ -1,6 +1,7 @@
 """Moves between sites and forecasts of their audience."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,3 +55,22 @@ def test_peak_crowd_counts_who_stays_over_midnight(spark):
     sessions = spark.createDataFrame(rows, "site string, session_start timestamp, session_end timestamp")
     got = sorted((r.site, r.day.day, r.peak, r.peak_at) for r in movement.peak_crowd(sessions).collect())
     assert got == [("a", 2, 2, at(10)), ("a", 3, 2, at(midnight)), ("a", 4, 1, at(midnight + 24 * 3600)), ("b", 2, 1, at(3))]
+
+
+@pytest.mark.parametrize("block_s", [900, 7000])
+def test_peak_crowd_equals_a_count_at_every_instant(spark, block_s):
+    pick, day_s = random.Random(7), 24 * 3600
+    rows = [("a" if k % 3 else "b", at(start := pick.randrange(0, 3 * day_s, 600)), at(start + pick.choice([0, 600, 5400, day_s, 3 * day_s])))
+            for k in range(60)]
+    rows += [*rows[:5], (None, at(0), at(600))]  # equal sessions of several devices; a missing site has no crowd
+    expected = {}
+    for site in "ab":
+        there = [(start, end) for name, start, end in rows if name == site]
+        midnights = [dt.datetime(2026, 3, 2) + dt.timedelta(days=d) for d in range(9)]
+        for t in sorted({t for session in there for t in session} | set(midnights)):
+            n = sum(start <= t <= end for start, end in there)
+            if n > expected.get((site, t.date()), (0,))[0]:
+                expected[site, t.date()] = (n, t)
+    sessions = spark.createDataFrame(rows, "site string, session_start timestamp, session_end timestamp")
+    assert {(r.site, r.day): (r.peak, r.peak_at) for r in movement.peak_crowd(sessions, block_s).collect()} == expected
+    assert movement.peak_crowd(sessions.limit(0)).count() == 0

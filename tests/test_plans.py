@@ -37,3 +37,8 @@ def test_tick_jobs_scan_the_probes_once(spark, data_dir):
     root = str(data_dir / "sf0.001")
     for job in (jobs.sensor_latest_probe, jobs.snapshot_ticks_filled, jobs.sensor_occupancy):
         assert _plan(job(spark, root)).count("FileScan parquet") == 1
+
+
+def test_peak_crowd_makes_the_sessions_once(spark, data_dir):
+    plan = _plan(jobs.peak_crowd(spark, str(data_dir / "sf0.001")))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
