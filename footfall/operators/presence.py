present_devices_last_probe: find each window's latest probe where its devices already are

Symptom: Shuffles wrote and read several times what the probes take on disk.
Evidence: Every device of a window was also sent to the next one, though only those heard in its last seconds can still count there, and the latest probe of each window was worked out apart and joined back. For 4,042,301 probes, 199 MB of shuffle were written and 249 MB read.
Fix: Devices go to the next window only if they can still be present there. The latest probe is taken over the devices that have met for a window, which needs no second table and no join.
Effect: at 1 GB of input CPU 577 -> 439 s, shuffle 2.40 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 424 -> 520 MB; at 6 GB of input CPU 2055 -> 1522 s, shuffle 15.31 -> 10.13 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 4.05 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 557 -> 489 s, shuffle 2.54 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 457 -> 554 MB.

@@ -128,20 +128,22 @@ def tick_grid(windows: DataFrame, period_s: int = config.PERIOD_S) -> DataFrame:
     )
 
 
-def _last_probe_sets(seen: DataFrame, windows: DataFrame, period_s: int, expiry_s: int) -> DataFrame:
+def _last_probe_sets(seen: DataFrame, period_s: int, expiry_s: int) -> DataFrame:
     """Present set at the tick ending each non-empty window, under the last-probe rule.
 
     The anchor is the window's latest probe.  Devices whose latest probe lies
     in ``(anchor - expiry, anchor]`` are present; since expiry <= period they
-    were heard in this window or the one before it.
+    were heard in this window or within ``expiry`` before it.
     """
-    candidates = seen.select(
+    candidates = seen.where(F.col("site").isNotNull() & F.col("serial").isNotNull()).select(
         "site", "serial", "mac", "last_seen",
-        F.explode(F.array(F.col("window_start"), plus_seconds("window_start", period_s))).alias("window_start"))
-    anchors = windows.select("site", "serial", "window_start", "anchor")
+        F.explode(F.array(F.col("window_start"), plus_seconds("window_start", period_s))).alias("window_start")
+    ).where(F.col("last_seen") > plus_seconds("window_start", -expiry_s))
+    anchor = F.max("last_seen").over(Window.partitionBy("site", "serial", "window_start"))
     return (
-        candidates.join(anchors, ["site", "serial", "window_start"])
-        .where((F.col("last_seen") > plus_seconds("anchor", -expiry_s)) & (F.col("last_seen") <= F.col("anchor")))
+        candidates.withColumn("anchor", anchor)
+        # An earlier anchor means that nothing was heard in the window itself.
+        .where((F.col("anchor") >= F.col("window_start")) & (F.col("last_seen") > plus_seconds("anchor", -expiry_s)))
         .groupBy("site", "serial", "window_start", "mac").agg(F.max("anchor").alias("anchor"))
     )
 
@@ -151,9 +153,8 @@ def present_devices_last_probe(probes: DataFrame | None, period_s: int = config.
     """(site, serial, tick, mac, anchor) for every tick, silent ticks included."""
     check_expiry(period_s, expiry_s)
     seen = clocked_seen(probes, seen, period_s)
-    windows = windows_of(seen)
-    sets = _last_probe_sets(seen, windows, period_s, expiry_s)
-    grid = tick_grid(windows.select("site", "serial", "window_start"), period_s)
+    sets = _last_probe_sets(seen, period_s, expiry_s)
+    grid = tick_grid(windows_of(seen).select("site", "serial", "window_start"), period_s)
     return (
         grid.join(sets.withColumnRenamed("window_start", "source_window"), ["site", "serial", "source_window"])
         .select("site", "serial", "tick", "mac", "anchor")
@@ -188,7 +189,7 @@ def snapshot_ticks_filled(probes: DataFrame | None, mode: str = "tick", period_s
         macs = _unless_silent("macs", F.array().cast("array<string>"))
     else:
         # Every window's latest probe is present, so no window is missing here.
-        sets = (_last_probe_sets(seen, windows_of(seen), period_s, expiry_s)
+        sets = (_last_probe_sets(seen, period_s, expiry_s)
                 .groupBy("site", "serial", "window_start").agg(F.sort_array(F.collect_set("mac")).alias("macs")))
         macs = F.col("macs")
     return tick_grid(sets, period_s).select("site", "serial", "tick", macs.alias("macs")).withColumn("n", F.size("macs"))

@@ -42,3 +42,8 @@ def test_tick_jobs_scan_the_probes_once(spark, data_dir):
 def test_peak_crowd_makes_the_sessions_once(spark, data_dir):
     plan = _plan(jobs.peak_crowd(spark, str(data_dir / "sf0.001")))
     assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
+def test_last_probe_sets_are_not_joined_with_their_windows(spark, data_dir):
+    plan = _plan(jobs.present_devices_last_probe(spark, str(data_dir / "sf0.001")))
+    assert plan.count("Join ") == 1  # with the ticks

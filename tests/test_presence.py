@@ -1,5 +1,7 @@
 """Presence under both expiry rules, on the sensor example A@45 B@46 C@55 A@70 B@230 C@231."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +95,26 @@ def test_tick_jobs_from_a_stored_last_seen_table(spark, data_dir, scratch):
              (presence.sensor_occupancy(probes), presence.sensor_occupancy(None, seen=seen))]
     for direct, stored in pairs:
         assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, stored.collect()))
+
+
+@pytest.mark.parametrize("expiry_s", [1, 10, 60])
+def test_last_probe_sets_equal_a_search_through_all_probes(spark, expiry_s):
+    pick = random.Random(expiry_s)
+    rows = [(k, pick.choice(["s1", "s2"]), "hall", pick.choice([0, 60, 120, 600]) + pick.randrange(60), pick.choice([A, B, C])) for k in range(60)]
+    expected = set()
+    for serial in ("s1", "s2"):
+        heard = [(t, mac) for _, s, _, t, mac in rows if s == serial]
+        for tick in range(min(heard)[0] // 60 * 60 + 60, max(heard)[0] // 60 * 60 + 61, 60):
+            anchor = max(t for t, _ in heard if t < tick)
+            expected |= {("hall", serial, at(tick), mac, at(anchor)) for t, mac in heard if anchor - expiry_s < t <= anchor}
+    found = presence.present_devices_last_probe(probes(spark, rows + rows[:9]), expiry_s=expiry_s).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_last_probe_sets_leave_out_unknown_sensors(spark):
+    rows = [("hall", "s1", at(0), A, at(50)), ("hall", "s1", at(0), None, at(51)), ("hall", None, at(0), B, at(52)), (None, "s1", at(0), C, at(53))]
+    seen = spark.createDataFrame(rows, "site string, serial string, window_start timestamp, mac string, last_seen timestamp")
+    found = presence.present_devices_last_probe(None, seen=seen).collect()
+    assert {(r.site, r.serial, r.mac, r.anchor) for r in found} == {("hall", "s1", A, at(51)), ("hall", "s1", None, at(51))}
+    assert [tuple(r) for r in presence.snapshot_ticks_filled(None, "last_probe", seen=seen).collect()] == [("hall", "s1", at(60), [A], 1)]
+    assert presence.present_devices_last_probe(None, seen=seen.limit(0)).count() == 0
